@@ -1,12 +1,105 @@
-"""Text features: model input strings and TF-IDF weights in long form."""
+"""Text features: model input strings and TF-IDF weights in long form.
+
+TF-IDF here is ``count x (ln((1 + N) / (1 + df)) + 1)``, L2-normalised per
+row, over lowercased runs of two or more letters, digits or underscores.
+The long form ``(id, term, weight)`` is built from two aggregations: term
+counts per (row, term) and document frequencies per term (map-side combined,
+so a term present in every row costs one partial row per map task).  A
+capped vocabulary is at most ``max_features`` rows and is broadcast; the
+full vocabulary is joined by a shuffle join that AQE may split when a term
+is hot.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskpulse.functions.text import clean_post, feature_tokens
+
 
 def model_input(text: str = "text_customer", issue: str = "nature_of_support_request",
                 label: str = "sentiment_label") -> Column:
     """``{text} issue: {issue} sentiment: {label}``, the text unchanged."""
     return F.concat(F.col(text), F.lit(" issue: "), F.col(issue), F.lit(" sentiment: "), F.col(label))
+
+
+def term_counts(df: DataFrame, key: str, text: str, stop_words: DataFrame | None = None) -> DataFrame:
+    """(key, term, count) of every token of every row, stop words removed."""
+    toks = df.select(key, F.explode(feature_tokens(text)).alias("term"))
+    if stop_words is not None:
+        stops = stop_words.select(F.lower("word").alias("term")).distinct()
+        toks = toks.join(stops, "term", "left_anti")
+    return toks.groupBy(key, "term").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+
+
+@dataclass
+class Vocabulary:
+    terms: DataFrame
+    rows: int
+    capped: bool
+
+
+def vocabulary(counts: DataFrame, n_rows: int, max_features: int | None = None) -> Vocabulary:
+    """Terms with total count, document frequency, idf and rank (largest total first)."""
+    stats = counts.groupBy("term").agg(F.sum("count").cast("bigint").alias("total"),
+                                       F.count(F.lit(1)).cast("bigint").alias("df"))
+    if max_features is not None:
+        stats = stats.orderBy(F.desc("total"), F.asc("term")).limit(max_features)
+    idf = F.log((F.lit(1.0) + F.lit(float(n_rows))) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
+    terms = stats.withColumn("idf", idf)
+    return Vocabulary(terms, n_rows, max_features is not None)
+
+
+def ranked_vocabulary(vocab: Vocabulary) -> DataFrame:
+    w = Window.orderBy(F.desc("total"), F.asc("term"))
+    return vocab.terms.withColumn("rank", F.row_number().over(w)).select("term", "total", "df", "idf", "rank")
+
+
+def tfidf_weights(counts: DataFrame, vocab: Vocabulary, key: str) -> DataFrame:
+    """L2-normalised TF-IDF weights (key, term, weight) over the vocabulary's terms."""
+    terms = vocab.terms.select("term", "idf")
+    if vocab.capped:
+        terms = F.broadcast(terms)
+    raw = counts.join(terms, "term").withColumn("_w", F.col("count") * F.col("idf"))
+    norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(key)))
+    return raw.select(key, "term", (F.col("_w") / norm).alias("weight"))
+
+
+def tfidf_long(df: DataFrame, key: str, text: str, stop_words: DataFrame | None = None,
+               max_features: int | None = None) -> tuple[DataFrame, Vocabulary]:
+    """TF-IDF in long form of ``text`` for every row of ``df`` (N = all rows)."""
+    n = df.count()
+    counts = term_counts(df, key, text, stop_words)
+    vocab = vocabulary(counts, n, max_features)
+    return tfidf_weights(counts, vocab, key), vocab
+
+
+def top_terms(scores: DataFrame, group: str, score: str, k: int = 10) -> DataFrame:
+    """The k highest-scoring terms per group, ties by term; rank 1 is the highest.
+
+    ``row_number() <= k`` plans with a partial group limit before the shuffle,
+    so each map task sends at most k rows per group.  Scores are compared
+    at 9 decimals, so sums that are equal up to floating-point rounding
+    count as ties and fall back to the term order.
+    """
+    w = Window.partitionBy(group).orderBy(F.desc(F.round(score, 9)), F.asc("term"))
+    return (scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select(group, "rank", "term", score))
+
+
+def clean_posts(posts: DataFrame) -> DataFrame:
+    """Usable posts (body and label present) with the cleaned body."""
+    return (posts.where(F.col("body").isNotNull() & F.col("mbti").isNotNull())
+            .select("post_id", clean_post("body").alias("clean_body"), "mbti"))
+
+
+def duplicate_post_bodies(cleaned: DataFrame) -> DataFrame:
+    """Non-empty cleaned bodies shared by several posts: count, labels, first post."""
+    return (cleaned.where(F.col("clean_body") != "")
+            .groupBy("clean_body").agg(F.count(F.lit(1)).cast("bigint").alias("posts"),
+                                       F.count_distinct("mbti").cast("bigint").alias("labels"),
+                                       F.min("post_id").alias("first_post"))
+            .where(F.col("posts") >= 2))

@@ -227,3 +227,286 @@ FROM (SELECT direction, count(*) AS raw FROM d GROUP BY 1) r
 LEFT JOIN (SELECT direction, count(*) AS deduped, count(*) FILTER (WHERE text IS NOT NULL) AS cleaned
            FROM f GROUP BY 1) x USING (direction)
 """
+
+# --- service reports -------------------------------------------------------
+
+PARSE = "try_strptime({c}, '%a %b %d %H:%M:%S +0000 %Y')"
+
+ISSUE_SENTIMENT_MATRIX_SQL = "WITH " + TAGGED + r"""
+SELECT nature_of_support_request AS issue, sentiment_label, count(*) AS pairs,
+       count(*) FILTER (WHERE NOT resolved) AS unresolved, count(DISTINCT author_id_customer) AS customers
+FROM tagged GROUP BY ALL
+"""
+
+BRAND_REPLY_SUMMARY_SQL = "WITH " + TAGGED + r""",
+b AS (SELECT author_id AS brand, count(*) AS replies FROM replies GROUP BY 1),
+p AS (SELECT author_id_support AS brand, count(DISTINCT tweet_id_customer) AS answered,
+             count(DISTINCT author_id_customer) AS customers,
+             count(*) FILTER (WHERE NOT resolved) AS open_pairs
+      FROM tagged GROUP BY 1)
+SELECT b.brand, b.replies, coalesce(p.answered, 0) AS answered, coalesce(p.customers, 0) AS customers,
+       coalesce(p.open_pairs, 0) AS open_pairs
+FROM b LEFT JOIN p USING (brand)
+"""
+
+UNANSWERED_CUSTOMER_MESSAGES_SQL = "WITH " + SCORED + r"""
+SELECT tweet_id, author_id, created_at, nature_of_support_request AS issue
+FROM tagged_customers c
+WHERE NOT EXISTS (SELECT 1 FROM replies r WHERE r.in_response_to_tweet_id = c.tweet_id)
+"""
+
+MULTI_REPLY_MESSAGES_SQL = "WITH " + CLEANED + r"""
+SELECT c.tweet_id, c.author_id, count(*) AS replies, count(DISTINCT s.author_id) AS brands
+FROM customers c JOIN replies s ON s.in_response_to_tweet_id = c.tweet_id
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+DANGLING_REPLIES_SQL = r"""
+WITH firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY seq) AS rn FROM support_messages)
+  WHERE rn = 1
+)
+SELECT tweet_id, author_id, inbound, in_response_to_tweet_id FROM firsts f
+WHERE in_response_to_tweet_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM support_messages m WHERE m.tweet_id = f.in_response_to_tweet_id)
+"""
+
+DUPLICATE_DELIVERIES_SQL = r"""
+SELECT tweet_id, count(*) AS copies, min(seq) AS first_seq, max(seq) AS last_seq,
+       arg_min(text IS NULL, seq) AS lost,
+       count(DISTINCT coalesce(text, chr(0) || 'null')) > 1 AS texts_differ
+FROM support_messages GROUP BY tweet_id HAVING count(*) >= 2
+"""
+
+CUSTOMER_ACTIVITY_SQL = "WITH " + TAGGED + r""",
+m AS (SELECT author_id, count(*) AS messages, count(DISTINCT nature_of_support_request) AS issues,
+             min(""" + PARSE.format(c="created_at") + r""") AS first_at,
+             max(""" + PARSE.format(c="created_at") + r""") AS last_at
+      FROM tagged_customers GROUP BY 1),
+p AS (SELECT author_id_customer AS author_id, count(*) AS pairs,
+             count(*) FILTER (WHERE NOT resolved) AS unresolved FROM tagged GROUP BY 1)
+SELECT author_id, messages, coalesce(pairs, 0) AS pairs, coalesce(unresolved, 0) AS unresolved,
+       issues, first_at, last_at
+FROM m LEFT JOIN p USING (author_id)
+"""
+
+LATENCIES = CLEANED + r""",
+lat AS (
+  SELECT s.author_id AS brand,
+         (epoch(""" + PARSE.format(c="s.created_at") + r""") - epoch(""" + PARSE.format(c="c.created_at") + r"""))::BIGINT AS latency
+  FROM customers c JOIN replies s ON s.in_response_to_tweet_id = c.tweet_id
+),
+lat_ok AS (SELECT * FROM lat WHERE latency IS NOT NULL),
+ranked AS (
+  SELECT brand, latency, row_number() OVER (PARTITION BY brand ORDER BY latency) AS r,
+         count(*) OVER (PARTITION BY brand) AS n
+  FROM lat_ok
+)
+"""
+
+REPLY_LATENCY_BY_BRAND_SQL = "WITH " + LATENCIES + r"""
+SELECT brand, max(n) AS pairs,
+       max(latency) FILTER (WHERE r = ceil(0.5 * n)) AS p50,
+       max(latency) FILTER (WHERE r = ceil(0.9 * n)) AS p90,
+       max(latency) AS max_latency
+FROM ranked GROUP BY brand
+"""
+
+DAILY_ISSUE_TREND_SQL = "WITH " + SCORED + r"""
+SELECT CAST(""" + PARSE.format(c="created_at") + r""" AS DATE) AS day, nature_of_support_request AS issue,
+       count(*) AS messages, count(*) FILTER (WHERE NOT resolved) AS unresolved
+FROM tagged_customers WHERE """ + PARSE.format(c="created_at") + r""" IS NOT NULL GROUP BY ALL
+"""
+
+LATE_ARRIVAL_REPORT_SQL = r"""
+WITH firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY seq) AS rn FROM support_messages)
+  WHERE rn = 1
+),
+t AS (SELECT *, """ + PARSE.format(c="created_at") + r""" AS cts FROM firsts),
+l AS (SELECT cts, (epoch_us(arrived_at) - epoch_us(cts::TIMESTAMPTZ)) / 1000000.0 AS lag
+      FROM t WHERE cts IS NOT NULL)
+SELECT CAST(cts AS DATE) AS created_date, count(*) AS messages,
+       count(*) FILTER (WHERE lag > 86400) AS late_messages, max(lag) / 3600.0 AS max_lag_hours
+FROM l GROUP BY 1
+"""
+
+FIRST_RESPONSE_BREACHES_SQL = "WITH " + CLEANED + r""",
+j AS (
+  SELECT c.tweet_id, c.author_id, s.tweet_id AS rid, s.author_id AS rauthor,
+         (epoch(""" + PARSE.format(c="s.created_at") + r""") - epoch(""" + PARSE.format(c="c.created_at") + r"""))::BIGINT AS d
+  FROM customers c LEFT JOIN replies s ON s.in_response_to_tweet_id = c.tweet_id
+),
+b AS (
+  SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY d NULLS LAST, rid) AS rn FROM j
+)
+SELECT tweet_id, author_id, CASE WHEN rid IS NULL THEN NULL ELSE rauthor END AS first_brand,
+       d AS first_reply_seconds, (d IS NULL OR d > 3600) AS breached
+FROM b WHERE rn = 1
+"""
+
+BRAND_HOURLY_LOAD_SQL = "WITH " + CLEANED + r""",
+r AS (SELECT author_id AS brand, date_trunc('hour', """ + PARSE.format(c="created_at") + r""") AS hour,
+             in_response_to_tweet_id FROM replies)
+SELECT brand, hour, count(*) AS replies, count(DISTINCT c.author_id) AS customers_answered
+FROM r LEFT JOIN customers c ON c.tweet_id = r.in_response_to_tweet_id
+WHERE hour IS NOT NULL GROUP BY ALL
+"""
+
+SENTIMENT_HISTOGRAM_SQL = "WITH " + SCORED + r"""
+SELECT CASE WHEN customer_sentiment >= 1.0 THEN 0.9 ELSE floor(customer_sentiment * 10) / 10.0 END AS bucket,
+       resolved, count(*) AS messages
+FROM tagged_customers GROUP BY ALL
+"""
+
+REPORT_TAIL = r"""
+conf AS (SELECT truth, pred, count(*) AS n FROM judged GROUP BY ALL),
+labels AS (SELECT truth AS label FROM conf UNION SELECT pred FROM conf),
+cls AS (
+  SELECT l.label,
+    coalesce((SELECT sum(n) FROM conf WHERE truth = l.label AND pred = l.label), 0) AS tp,
+    coalesce((SELECT sum(n) FROM conf WHERE pred = l.label), 0) AS pn,
+    coalesce((SELECT sum(n) FROM conf WHERE truth = l.label), 0) AS support
+  FROM labels l
+),
+m AS (
+  SELECT label, CASE WHEN pn = 0 THEN 0.0 ELSE tp / pn END AS precision,
+         CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall, support, tp FROM cls
+),
+f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0
+                     ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM m),
+tot AS (SELECT sum(support) AS n, sum(tp) AS correct FROM f)
+SELECT label, precision, recall, f1, support::BIGINT AS support FROM f
+UNION ALL SELECT 'accuracy', correct / n, correct / n, correct / n, n::BIGINT FROM tot
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), (SELECT n FROM tot)::BIGINT FROM f
+UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+                 sum(f1 * support) / sum(support), sum(support)::BIGINT FROM f
+"""
+
+CHANNEL_RULE_VS_PROSE_REPORT_SQL = "WITH " + TAGGED + r""",
+judged AS (
+  SELECT channel AS truth,
+         CASE WHEN sentiment_label = 'negative' OR nature_of_support_request IN ('refund', 'delivery issue')
+                THEN 'scheduling_phone_call'
+              WHEN sentiment_label = 'positive' THEN 'email_reply' ELSE 'twitter_dm_reply' END AS pred
+  FROM decided
+),""" + REPORT_TAIL
+
+QUARANTINE_BAD_MESSAGES_SQL = r"""
+WITH m AS (
+  SELECT s.*, min(seq) OVER (PARTITION BY tweet_id) AS first_seq FROM support_messages s
+),
+r AS (
+  SELECT seq, tweet_id, 'repeat_delivery' AS reason FROM m WHERE seq > first_seq
+  UNION ALL SELECT seq, tweet_id, 'null_text' FROM m WHERE text IS NULL
+  UNION ALL SELECT seq, tweet_id, 'null_inbound' FROM m WHERE inbound IS NULL
+  UNION ALL SELECT seq, tweet_id, 'bad_created_at' FROM m WHERE """ + PARSE.format(c="created_at") + r""" IS NULL
+  UNION ALL SELECT seq, tweet_id, 'dangling_reply' FROM m
+    WHERE in_response_to_tweet_id IS NOT NULL
+      AND in_response_to_tweet_id NOT IN (SELECT tweet_id FROM support_messages)
+)
+SELECT * FROM r
+"""
+
+# --- labelled posts and text features --------------------------------------
+
+WS = r"\s\p{Z}\x0b\x1c-\x1f\x85"
+
+CLEAN_POSTS = r"""
+clean AS (
+  SELECT post_id,
+    regexp_replace(lower(regexp_replace(regexp_replace(body, 'http[^""" + WS + r"""]+', '', 'g'),
+                                       '[^a-zA-Z""" + WS + r"""]', '', 'g')),
+                   '^[""" + WS + r"""]+|[""" + WS + r"""]+$', '', 'g') AS clean_body,
+    mbti
+  FROM labelled_posts WHERE body IS NOT NULL AND mbti IS NOT NULL
+)
+"""
+
+CLEAN_POST_TEXT_SQL = "WITH " + CLEAN_POSTS + "SELECT * FROM clean"
+
+POST_CLASS_COUNTS_SQL = "WITH " + CLEAN_POSTS + r"""
+SELECT mbti, count(*) AS posts, row_number() OVER (ORDER BY count(*) DESC, mbti)::INTEGER AS rank
+FROM clean GROUP BY mbti
+"""
+
+SMALLEST_CLASS_SQL = "WITH " + CLEAN_POSTS + r"""
+SELECT mbti, count(*) AS posts FROM clean GROUP BY mbti ORDER BY posts, mbti LIMIT 1
+"""
+
+DISTINCT_LABELS_SQL = "WITH " + CLEAN_POSTS + "SELECT DISTINCT mbti FROM clean"
+
+FILTER_FREQUENT_CLASSES_SQL = "WITH " + CLEAN_POSTS + r"""
+SELECT * FROM clean WHERE mbti IN (SELECT mbti FROM clean GROUP BY mbti HAVING count(*) > 200)
+"""
+
+BALANCED_CLASS_WEIGHTS_SQL = "WITH " + CLEAN_POSTS + r""",
+f AS (SELECT * FROM clean WHERE mbti IN (SELECT mbti FROM clean GROUP BY mbti HAVING count(*) > 200)),
+c AS (SELECT mbti, count(*) AS posts FROM f GROUP BY mbti)
+SELECT mbti, posts, (SELECT count(*) FROM f)::DOUBLE / ((SELECT count(*) FROM c) * posts) AS weight FROM c
+"""
+
+DUPLICATE_POST_BODIES_SQL = "WITH " + CLEAN_POSTS + r"""
+SELECT clean_body, count(*) AS posts, count(DISTINCT mbti) AS labels, min(post_id) AS first_post
+FROM clean WHERE clean_body <> '' GROUP BY clean_body HAVING count(*) >= 2
+"""
+
+TFIDF = r"""
+tf AS (SELECT id, term, count(*) AS c FROM {toks} GROUP BY ALL),
+dfs AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+w AS (SELECT tf.id, tf.term, c * (ln((1.0 + (SELECT n FROM nrows)) / (1.0 + df)) + 1.0) AS raw
+      FROM tf JOIN dfs USING (term) WHERE term IN (SELECT term FROM vocab))
+SELECT id AS {out_id}, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY id)) AS weight FROM w
+"""
+
+TFIDF_VECTORS_SQL = "WITH " + CLEANED + r""",
+nrows AS (SELECT count(*) AS n FROM customers),
+toks AS (SELECT tweet_id AS id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}')) AS term
+         FROM customers),
+vocab AS (SELECT DISTINCT term FROM toks),
+""" + TFIDF.format(out_id="tweet_id", toks="toks")
+
+POST_TOKENS = CLEAN_POSTS + r""",
+nrows AS (SELECT count(*) AS n FROM clean),
+toks AS (
+  SELECT * FROM (SELECT post_id AS id, unnest(regexp_extract_all(lower(clean_body), '[\p{L}\p{N}_]{2,}')) AS term
+                 FROM clean)
+  WHERE term NOT IN (SELECT lower(word) FROM stop_words)
+),
+alltf AS (SELECT id, term, count(*) AS c FROM toks GROUP BY ALL),
+vocab AS (
+  SELECT term, sum(c) AS total, count(*) AS df FROM alltf GROUP BY term ORDER BY total DESC, term LIMIT 10000
+)
+"""
+
+TFIDF_CAPPED_VECTORS_SQL = "WITH " + POST_TOKENS + "," + TFIDF.format(out_id="post_id", toks="toks")
+
+POST_VOCABULARY_SQL = "WITH " + POST_TOKENS + r"""
+SELECT term, total, df, ln((1.0 + (SELECT n FROM nrows)) / (1.0 + df)) + 1.0 AS idf,
+       row_number() OVER (ORDER BY total DESC, term)::INTEGER AS rank
+FROM vocab
+"""
+
+TOP_TERMS_PER_ISSUE_SQL = "WITH " + SCORED + r""",
+nrows AS (SELECT count(*) AS n FROM customers),
+ftoks AS (SELECT tweet_id AS id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}')) AS term
+          FROM customers),
+vocab AS (SELECT DISTINCT term FROM ftoks),
+weights AS (WITH """ + TFIDF.format(out_id="id", toks="ftoks") + r"""),
+scores AS (
+  SELECT nature_of_support_request AS issue, term, sum(weight) AS score
+  FROM weights JOIN tagged_customers ON tagged_customers.tweet_id = weights.id GROUP BY ALL
+)
+SELECT issue, rank, term, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY issue ORDER BY round(score, 9) DESC, term)::INTEGER AS rank FROM scores)
+WHERE rank <= 10
+"""
+
+TOP_TERMS_PER_TYPE_SQL = "WITH " + POST_TOKENS + r""",
+totals AS (SELECT c.mbti, t.term, count(*) AS total FROM toks t JOIN clean c ON c.post_id = t.id GROUP BY ALL)
+SELECT mbti, rank, term, total FROM (
+  SELECT *, row_number() OVER (PARTITION BY mbti ORDER BY total DESC, term)::INTEGER AS rank FROM totals)
+WHERE rank <= 10
+"""

@@ -58,8 +58,12 @@ def duck(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    import datetime as dt
+
     if v is None:
         return None
+    if type(v) is dt.date:
+        return dt.datetime.combine(v, dt.time())
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
