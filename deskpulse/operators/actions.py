@@ -92,8 +92,12 @@ def rule_actions(selected: DataFrame, as_of: datetime, policy: Policy = DEFAULT_
     )
 
 
-def model_actions(scored: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The ten-column result of the model job; ``scored`` carries predicted_channel and confidence."""
+def model_actions(scored: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY,
+                  keep=()) -> DataFrame:
+    """The ten-column result of the model job; ``scored`` carries predicted_channel and confidence.
+
+    ``keep`` names columns of ``scored`` carried after the result columns.
+    """
     issue, label = F.col("nature_of_support_request"), F.col("sentiment_label")
     ch = F.col("predicted_channel")
     return scored.select(
@@ -107,4 +111,5 @@ def model_actions(scored: DataFrame, as_of: datetime, policy: Policy = DEFAULT_P
         F.col("confidence").alias("confidence_score"),
         word_count("text_customer").alias("chat_length"),
         rules.high_priority(issue, label, policy).alias("high_priority"),
+        *[F.col(c) for c in keep],
     )

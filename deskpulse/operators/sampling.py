@@ -28,21 +28,33 @@ def test_rows(test_share: float, n: int) -> int:
     return math.ceil(Fraction(str(test_share)) * n)
 
 
-def hash_rank(df: DataFrame, groups, hash_col: Column, tiebreak, out: str = "_rank",
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """1-based rank of each row within its group, ordered by (hash, tiebreak...)."""
+def bucketed_rank(df: DataFrame, groups, bucket: Column, order, out: str = "_rank") -> DataFrame:
+    """1-based rank within each group by ``order``, without a window over a whole group.
+
+    ``bucket`` must be monotone in ``order`` (rows of a smaller bucket come
+    first).  Rows are ranked inside (group, bucket) partitions and shifted by
+    the number of rows in the group's earlier buckets, taken from a small
+    per-bucket count table, so a group's rows are spread over many tasks.
+    """
     groups = list(groups)
-    tiebreak = list(tiebreak)
-    shift = HASH_BITS - int(math.log2(buckets))
-    df = df.withColumn("_h", hash_col).withColumn("_b", F.shiftright(F.col("_h"), shift))
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    df = df.withColumn("_b", bucket)
     counts = df.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*groups, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = Window.partitionBy(*groups, "_b").orderBy("_h", *tiebreak)
+    local = Window.partitionBy(*groups, "_b").orderBy(*order)
     ranked = df.withColumn("_lr", F.row_number().over(local))
     return (ranked.join(offsets, [*groups, "_b"])
             .withColumn(out, (F.col("_off") + F.col("_lr")).cast("bigint"))
-            .drop("_h", "_b", "_lr", "_off"))
+            .drop("_b", "_lr", "_off"))
+
+
+def hash_rank(df: DataFrame, groups, hash_col: Column, tiebreak, out: str = "_rank",
+              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """1-based rank of each row within its group, ordered by (hash, tiebreak...)."""
+    shift = HASH_BITS - int(math.log2(buckets))
+    df = df.withColumn("_h", hash_col)
+    return bucketed_rank(df, groups, F.shiftright(F.col("_h"), shift), ["_h", *tiebreak], out).drop("_h")
 
 
 def class_counts(df: DataFrame, label: str, name: str = "posts") -> DataFrame:

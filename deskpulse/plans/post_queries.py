@@ -9,6 +9,8 @@ from deskpulse.operators import features as feat
 from deskpulse.operators import sampling as smp
 from deskpulse.operators.cleaning import clean_messages, customer_messages
 from deskpulse.operators.sentiment import tag_customer_messages as _tag_customers
+from deskpulse.operators.models import load_model
+from deskpulse.plans import personality_job as pj
 from deskpulse.plans.common import Tables
 
 MAX_FEATURES = 10_000
@@ -127,3 +129,24 @@ def top_terms_per_type(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     totals = (counts.join(posts.select("post_id", "mbti"), "post_id")
               .groupBy("mbti", "term").agg(F.sum("count").cast("bigint").alias("total")))
     return feat.top_terms(totals, "mbti", "total", k)
+
+
+def train_personality_logreg(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the personality classifier (saved in the run folder) and predict the test split."""
+    t = Tables(spark, root)
+    pm = pj.train_personality_model(spark, t.posts, t.stop_words, t.folder("personality_logreg"))
+    return pj.test_predictions(pm)
+
+
+def personality_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """The whole labelled-post job; returns the written classification report."""
+    t = Tables(spark, root)
+    _, report = pj.run_personality_job(spark, t.posts, t.stop_words, t.folder("personality"))
+    return report
+
+
+def predict_personality(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable post scored by the personality model after a save and reload."""
+    t = Tables(spark, root)
+    pm, _ = pj.run_personality_job(spark, t.posts, t.stop_words, t.folder("personality"))
+    return pj.predict_posts(load_model(pm.model_path), t.posts)
