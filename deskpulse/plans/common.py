@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from deskpulse.session import prepare_session, run_folder
+from deskpulse.session import prepare_session, run_folder, shared_root
 from deskpulse.sources import tables
 
 # Reference time of report runs, fixed so that reruns of a report give the
@@ -40,3 +40,8 @@ class Tables:
 
     def folder(self, name: str) -> str:
         return run_folder(self.spark, name)
+
+    def cut(self, df):
+        """Reliable checkpoint under the shared root: cuts lineage of iterative jobs."""
+        shared_root(self.spark)
+        return df.checkpoint(eager=True)
