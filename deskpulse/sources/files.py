@@ -81,3 +81,13 @@ def scan_csv_in_file_order(spark: SparkSession, path: str, schema: T.StructType,
     return (raw.join(F.broadcast(off), "_file")
             .withColumn(order_col, F.col("_offset") + F.col("_rid") - F.col("_first"))
             .drop("_file", "_rid", "_offset", "_first"))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` on any Hadoop file system; [] if absent."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
