@@ -94,14 +94,32 @@ def fit_text_classifier(train: DataFrame, key: str, text: str, label: str, class
     stages = tfidf_stages(train, key, text, stop_words, max_features)
     stages += [classifier,
                IndexToString(inputCol="prediction", outputCol=predicted, labels=classes)]
-    return Pipeline(stages=stages).fit(with_label_index(train, label, classes))
+    return Pipeline(stages=stages).fit(spread(with_label_index(train, label, classes)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small landed table over every core before an iterative fit.
+
+    A training set of a few MB lands as one or two files, so every pass of
+    the fit would run as one or two tasks; a round-robin repartition to the
+    default parallelism lets each pass use the whole cluster.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def random_forest(trees: int = 100, max_depth: int = 30, seed: int = 42) -> RandomForestClassifier:
-    """Gini forest on bootstrap samples with sqrt(features) per split (MLlib caps depth at 30)."""
+    """Gini forest on bootstrap samples with sqrt(features) per split (MLlib caps depth at 30).
+
+    Deep trees take one pass over the data per level.  Node ids are cached
+    on the executors (checkpointed every 10 levels under the session's
+    checkpoint folder) so the growing trees are not shipped with each pass,
+    and 1 GB of split statistics lets one pass split more nodes.
+    """
     return RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL_INDEX, numTrees=trees,
                                   maxDepth=max_depth, impurity="gini", bootstrap=True,
-                                  featureSubsetStrategy="sqrt", subsamplingRate=1.0, seed=seed)
+                                  featureSubsetStrategy="sqrt", subsamplingRate=1.0, seed=seed,
+                                  cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024)
 
 
 def logistic_regression(weight_total: float, max_iter: int = 1000, c: float = 1.0,
