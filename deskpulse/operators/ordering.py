@@ -37,10 +37,10 @@ def with_previous(df: DataFrame, key: str, ts: str, tiebreak: str, payload: list
             .withColumn("_prev_bucket_last",
                         F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")))
             .select(key, "_bucket", "_prev_bucket_last"))
-    inner = b.where(F.col("_prev").isNotNull())
-    firsts = (b.where(F.col("_prev").isNull()).join(last, [key, "_bucket"], "left")
-              .withColumn("_prev", F.col("_prev_bucket_last")).drop("_prev_bucket_last"))
-    out = inner.unionByName(firsts)
+    # Every row meets its bucket's summary; rows already partitioned by
+    # (key, bucket) for the window stay put and only the summary moves.
+    out = b.join(last, [key, "_bucket"], "left").withColumn(
+        "_prev", F.coalesce(F.col("_prev"), F.col("_prev_bucket_last")))
     return out.select(*df.columns, *[F.col("_prev")[c].alias(prefix + c) for c in payload])
 
 
