@@ -61,13 +61,16 @@ def conversation_transcripts(spark: SparkSession, root: str) -> DataFrame:
 def customer_profile(spark: SparkSession, root: str) -> DataFrame:
     """One row per customer: activity, sessions, sentiment, breaches and open issue (written)."""
     t = Tables(spark, root)
-    msgs = t.messages
-    cleaned = clean_messages(msgs)
+    # Cleaning is idempotent, so every part reads the log cleaned once; the
+    # checkpoint keeps its tweet_id partitioning, so re-cleaning it does not
+    # shuffle again.
+    msgs = cleaned = t.cut(clean_messages(t.messages))
     tagged = act.tag_interactions(msgs, t.lexicon)
     activity = rep.customer_activity(msgs, tagged).select("author_id", "messages", "pairs", "unresolved")
     sessions = conv.customer_sessions(cleaned).groupBy("author_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("sessions"))
-    scored = _scored_with_time(t)
+    cust = cleaned_customer_messages(msgs).select("tweet_id", "author_id", "created_at", "text")
+    scored = with_sentiment(cust, t.lexicon)
     mean = scored.groupBy("author_id").agg(F.avg("customer_sentiment").alias("mean_sentiment"))
     shift = conv.sentiment_shift(scored).select("author_id", F.col("shift").alias("sentiment_shift"))
     breached = rep.first_response_breaches(msgs).groupBy("author_id").agg(
