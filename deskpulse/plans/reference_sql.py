@@ -510,3 +510,20 @@ SELECT mbti, rank, term, total FROM (
   SELECT *, row_number() OVER (PARTITION BY mbti ORDER BY total DESC, term)::INTEGER AS rank FROM totals)
 WHERE rank <= 10
 """
+
+# The tagged stage table kept by the stage refresh: pair key and tags.
+TAGGED_STAGE_SQL = "WITH " + TAGGED + r"""
+SELECT tweet_id_customer, tweet_id_support, customer_sentiment, sentiment_label,
+       nature_of_support_request, resolved
+FROM tagged
+"""
+
+# The per-customer case table: counts and the tags of the latest pair.
+CUSTOMER_STATE_SQL = "WITH " + TAGGED + r"""
+SELECT author_id_customer AS customer_id, count(*) AS pairs,
+       count(*) FILTER (WHERE NOT resolved) AS open_pairs,
+       arg_max(nature_of_support_request, (seq_customer, seq_support)) AS latest_issue,
+       arg_max(sentiment_label, (seq_customer, seq_support)) AS latest_label,
+       arg_max(resolved, (seq_customer, seq_support)) AS latest_resolved
+FROM tagged GROUP BY 1
+"""
