@@ -56,6 +56,15 @@ def run_available(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def start_continuous(writer, checkpoint: str, every: str = "1 minute"):
+    """Start the query as a long-running job that looks for new files ``every`` interval.
+
+    Same checkpoint semantics as :func:`run_available`: a catch-up run and a
+    continuous run may take turns on one checkpoint.  Returns the running query.
+    """
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
 # -- landing -----------------------------------------------------------------
 
 def land_stream(stream: DataFrame):
