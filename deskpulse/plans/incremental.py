@@ -135,8 +135,10 @@ def apply_state_batch(spark: SparkSession, batch: DataFrame, table: str, batch_n
 
 
 def state_table(spark: SparkSession, table: str) -> DataFrame:
-    latest = _versions(spark, table)[-1]
-    s = spark.read.parquet(f"{table}/v={latest}")
+    versions = _versions(spark, table)
+    if not versions:
+        raise RuntimeError(f"no batch has been merged into {table} yet")
+    s = spark.read.parquet(f"{table}/v={versions[-1]}")
     return s.select("customer_id", "pairs", "open_pairs", F.col("latest.issue").alias("latest_issue"),
                     F.col("latest.label").alias("latest_label"),
                     F.col("latest.resolved").alias("latest_resolved"))

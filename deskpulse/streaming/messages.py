@@ -250,4 +250,6 @@ def merge_counts(spark: SparkSession, table: str):
 
 def latest_counts(spark: SparkSession, table: str) -> DataFrame:
     found = sorted(int(d[2:]) for d in list_names(spark, table) if d.startswith("v="))
+    if not found:
+        raise RuntimeError(f"no batch has been merged into {table} yet")
     return spark.read.parquet(f"{table}/v={found[-1]}")
