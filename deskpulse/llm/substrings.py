@@ -41,6 +41,7 @@ from deskpulse.sources.tables import read_table
 
 ANCHOR = 32
 SORTED_SUFFIXES = 1 << 20
+NO_ID = -(1 << 63)
 _PLACE_BITS = np.uint64(28)  # a block's bytes are numbered in these bits of a word
 
 
@@ -140,6 +141,15 @@ def _sorted_bucket(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
 
     def found(rows: pa.Table, cut_before: bool, cut_after: bool):
         rows = rows.combine_chunks()
+        # of equal fragments only the earliest is sorted: all strings of the others repeat its own
+        same = rows["bytes"].chunk(0).dictionary_encode().indices.to_numpy()
+        earliest = np.zeros(len(same), bool)
+        earliest[np.unique(same, return_index=True)[1]] = True
+        copies = rows.filter(pa.array(~earliest)).combine_chunks()
+        yield pa.record_batch([
+            copies["id"].combine_chunks(), copies["first"].combine_chunks(),
+            pc.add(copies["first"], pc.binary_length(copies["bytes"])).combine_chunks(), pa.nulls(len(copies), pa.binary())], names)
+        rows = rows.filter(pa.array(earliest)).combine_chunks()
         pieces, ids, first = rows["bytes"].chunk(0), rows["id"].chunk(0), rows["first"].to_numpy()
         offsets = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset:pieces.offset + len(pieces) + 1].astype(np.int64)
         data = np.frombuffer(pieces.buffers()[2], np.uint8)
@@ -188,13 +198,13 @@ def repeated_strings(texts: DataFrame, length: int = 100) -> DataFrame:
     """(id, start, end) of byte runs in ``texts`` (id, text) that repeat earlier ones; runs may overlap."""
     key = F.struct(F.xxhash64("text").alias("h"), F.crc32("text").alias("c"), F.octet_length("text").alias("n"))
     sizes = texts.select("id", key.alias("key")).filter(F.col("key.n") >= length)
-    firsts = sizes.groupBy("key").agg(F.min(F.struct("id")).alias("first"))
-    copies = sizes.join(firsts, "key").filter(~F.col("id").eqNullSafe(F.col("first.id"))).select("id", F.col("key.n").alias("n"))
-    own = texts.join(copies.select(F.col("id").alias("copy")), F.col("id") == F.col("copy"), "left_anti")
+    firsts = sizes.groupBy("key").agg(F.min("id").alias("first"))
+    copies = sizes.join(firsts, "key").filter(F.col("id") != F.col("first")).select("id", F.col("key.n").alias("n"))
+    own = texts.join(copies, "id", "left_anti")
     anchors = own.mapInArrow(lambda b: _all_anchors(b, length), "hash bigint, id bigint, place bigint")
     repeated = anchors.repartitionByRange("hash", "id").sortWithinPartitions("hash").mapInArrow(_repeated, "id bigint, place bigint")
     places = repeated.groupBy("id").agg(F.collect_list("place").alias("places"))
-    fragments = texts.join(places.withColumnRenamed("id", "own"), F.col("id").eqNullSafe(F.col("own"))).select("id", "text", "places").mapInArrow(
+    fragments = texts.join(places, "id").select("id", "text", "places").mapInArrow(
         lambda b: _fragments(b, length), "bytes binary, lead binary, id bigint, first bigint")
     runs = fragments.repartitionByRange("lead", "id", "first").sortWithinPartitions("lead", "id", "first").mapInArrow(
         lambda b: _sorted_bucket(b, length), "id bigint, start bigint, end bigint, edge binary")
@@ -220,11 +230,13 @@ def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
 
 def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, rest): ``rest`` are the bytes that stay, n_spans the runs removed."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).groupBy("id").agg(F.max("text").alias("text"))
+    # without nulls in the id, all steps share one exchange of the texts
+    own_id = F.coalesce(F.col(id_col), F.lit(NO_ID))
+    texts = docs.select(own_id.alias("id"), F.col(text_col).alias("text")).groupBy("id").agg(F.max("text").alias("text"))
     runs = repeated_strings(texts, length).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
     cut = F.arrow_udf(_cut, "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,rest:binary>")
-    both = texts.join(runs.withColumnRenamed("id", "own"), F.col("id").eqNullSafe(F.col("own")), "left")
-    return both.select(F.col("id").alias(id_col), cut("text", "runs").alias("cut")).select(id_col, "cut.*")
+    return texts.join(runs, "id", "left").select(
+        F.nullif("id", F.lit(NO_ID)).alias(id_col), cut("text", "runs").alias("cut")).select(id_col, "cut.*")
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
