@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, IndexToString, Normalizer,
-                                RegexTokenizer, StopWordsRemover)
+                                RegexTokenizer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
@@ -29,8 +29,8 @@ from deskpulse.operators.features import term_counts, vocabulary
 
 LABEL_INDEX = "_label_index"
 FEATURES = "_features"
-# Largest stop-word list shipped inside a model stage.
-MAX_STOP_WORDS = 100_000
+# Partitions of every training table, whatever the cluster: bootstrap samples follow them.
+FIT_PARTITIONS = 16
 
 
 class TrainingError(ValueError):
@@ -52,17 +52,12 @@ def with_label_index(df: DataFrame, label: str, classes: list[str]) -> DataFrame
                                                         F.col(label)) - 1).cast("double"))
 
 
-def _stop_list(stop_words: DataFrame | None) -> list[str]:
-    if stop_words is None:
-        return []
-    if stop_words.count() > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word table larger than {MAX_STOP_WORDS} rows")
-    return sorted({r[0] for r in stop_words.select(F.lower("word")).collect() if r[0]})
-
-
 def tfidf_stages(train: DataFrame, key: str, text: str, stop_words: DataFrame | None = None,
                  max_features: int | None = None) -> list:
-    """Fitted feature stages: tokens, (stop words), counts, idf scaling, L2 norm."""
+    """Fitted feature stages: tokens, counts, idf scaling, L2 norm.
+
+    Stop words are left out of the vocabulary, and only its terms are counted.
+    """
     n = train.count()
     counts = term_counts(train, key, text, stop_words)
     vocab = vocabulary(counts, n, max_features)
@@ -72,14 +67,8 @@ def tfidf_stages(train: DataFrame, key: str, text: str, stop_words: DataFrame |
     terms = [r[0] for r in rows]
     stages = [RegexTokenizer(inputCol=text, outputCol="_tokens", pattern=FEATURE_TOKEN_PATTERN,
                              gaps=False, toLowercase=True, minTokenLength=1)]
-    tokens = "_tokens"
-    stops = _stop_list(stop_words)
-    if stops:
-        stages.append(StopWordsRemover(inputCol="_tokens", outputCol="_kept", stopWords=stops,
-                                       caseSensitive=True))
-        tokens = "_kept"
     stages += [
-        CountVectorizerModel.from_vocabulary(terms, inputCol=tokens, outputCol="_tf"),
+        CountVectorizerModel.from_vocabulary(terms, inputCol="_tokens", outputCol="_tf"),
         ElementwiseProduct(scalingVec=Vectors.dense([float(r[1]) for r in rows]),
                            inputCol="_tf", outputCol="_tfidf"),
         Normalizer(p=2.0, inputCol="_tfidf", outputCol=FEATURES),
@@ -94,18 +83,16 @@ def fit_text_classifier(train: DataFrame, key: str, text: str, label: str, class
     stages = tfidf_stages(train, key, text, stop_words, max_features)
     stages += [classifier,
                IndexToString(inputCol="prediction", outputCol=predicted, labels=classes)]
-    return Pipeline(stages=stages).fit(spread(with_label_index(train, label, classes)))
+    return Pipeline(stages=stages).fit(spread(with_label_index(train, label, classes), key))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small landed table over every core before an iterative fit.
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal a training table out by its row key, in the same way on every cluster.
 
-    A training set of a few MB lands as one or two files, so every pass of
-    the fit would run as one or two tasks; a round-robin repartition to the
-    default parallelism lets each pass use the whole cluster.
+    A training set of a few MB lands as one or two files, so every pass of an
+    iterative fit would run as one or two tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(FIT_PARTITIONS, key).sortWithinPartitions(key)
 
 
 def random_forest(trees: int = 100, max_depth: int = 30, seed: int = 42) -> RandomForestClassifier:

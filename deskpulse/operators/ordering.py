@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
+NO_TIME = -(1 << 62)  # the bucket of rows without a time, before all others
 
 
 def _bucket(ts: str, seconds: int):
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("bigint")
+    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("bigint")
+    return F.coalesce(bucket, F.lit(NO_TIME))
 
 
 def with_previous(df: DataFrame, key: str, ts: str, tiebreak: str, payload: list[str],
@@ -26,7 +28,7 @@ def with_previous(df: DataFrame, key: str, ts: str, tiebreak: str, payload: list
     """Add ``prefix + c`` for each payload column: its value on the key's previous row.
 
     Rows of a key are ordered by (ts, tiebreak); the first row of a key gets
-    nulls.  ``ts`` must be a non-null timestamp column.
+    nulls.  Rows without a time come first.
     """
     cols = [ts, tiebreak] + [c for c in payload if c not in (ts, tiebreak)]
     b = df.withColumn("_bucket", _bucket(ts, bucket_seconds))

@@ -146,7 +146,7 @@ def first_response_breaches(messages: DataFrame, target_seconds: int = 3600) ->
         parse_created_at("created_at").alias("_r_ts"))
     joined = cust.join(rep, "tweet_id", "left")
     delay = F.unix_seconds("_r_ts") - F.unix_seconds("_c_ts")
-    best = F.min(F.when(F.col("_r_id").isNotNull(),
+    best = F.min(F.when(delay.isNotNull(),
                         F.struct(delay.alias("d"), F.col("_r_id").alias("i"), F.col("_r_author").alias("a"))))
     agg = joined.groupBy("tweet_id", "author_id").agg(best.alias("_b"))
     secs = F.col("_b.d").cast("bigint")

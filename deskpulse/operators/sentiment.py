@@ -1,10 +1,8 @@
 """Sentiment scoring and tagging of customer messages.
 
-The lexicon is a dimension table.  When it is small (the usual case: a few
-thousand words) it is collected once and shipped inside the plan as a map
-literal, so scoring is a narrow projection with no shuffle.  A lexicon over
-``MAX_LEXICON_LITERAL`` rows takes the other way: tokens are exploded,
-joined to the lexicon by a shuffle join and regrouped per message.
+The lexicon is a fixed table that does not grow with the log.  It is collected
+once and shipped inside the plan as a map literal, so scoring is a narrow
+projection with no shuffle.
 """
 
 from __future__ import annotations
@@ -13,13 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.rules import sentiment_label
-from deskpulse.functions.sentiment import (LEXICON_VALUE_TYPE, lexicon_map_literal, lookup_tokens,
-                                           score_tokens)
+from deskpulse.functions.sentiment import lexicon_map_literal, lookup_tokens, score_tokens
 from deskpulse.functions.text import issue_type, is_resolved, sentiment_tokens
 from deskpulse.operators.cleaning import clean_messages, customer_messages
 from deskpulse.policy import DEFAULT_POLICY, Policy
 
-MAX_LEXICON_LITERAL = 200_000
 TAG_COLUMNS = ["customer_sentiment", "sentiment_label", "nature_of_support_request", "resolved"]
 
 
@@ -35,36 +31,14 @@ def _lexicon_rows(lexicon: DataFrame):
 
 
 def with_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "text",
-                   out: str = "customer_sentiment", key: str = "tweet_id",
+                   out: str = "customer_sentiment",
                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add the lexicon sentiment score of ``text`` as ``out``."""
-    size = lexicon.count()
-    if size <= MAX_LEXICON_LITERAL:
-        lex = lexicon_map_literal(_lexicon_rows(lexicon))
-        return (df.withColumn("_tok", sentiment_tokens(text))
-                .withColumn("_lex", lookup_tokens(F.col("_tok"), lex))
-                .withColumn(out, score_tokens(F.col("_tok"), F.col("_lex"), policy))
-                .drop("_tok", "_lex"))
-    return _with_sentiment_by_join(df, lexicon, text, out, key, policy)
-
-
-def _with_sentiment_by_join(df, lexicon, text, out, key, policy):
-    words = lexicon.select(
-        F.lower("word").alias("_word"),
-        F.struct(F.col("polarity").cast("double").alias("polarity"),
-                 F.col("intensity").cast("double").alias("intensity"),
-                 F.col("is_modifier").cast("boolean").alias("is_modifier")).alias("_info"),
-    ).dropDuplicates(["_word"])
-    toks = df.select(key, F.posexplode_outer(sentiment_tokens(text)).alias("_pos", "_tok"))
-    looked = toks.join(words, toks["_tok"] == words["_word"], "left")
-    per_msg = looked.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "_tok", "_info"))).alias("_arr"))
-    scored = per_msg.select(
-        key,
-        score_tokens(F.transform("_arr", lambda x: x["_tok"]),
-                     F.transform("_arr", lambda x: x["_info"].cast(LEXICON_VALUE_TYPE)),
-                     policy).alias(out))
-    return df.join(scored, key, "left").withColumn(out, F.coalesce(F.col(out), F.lit(0.0)))
+    lex = lexicon_map_literal(_lexicon_rows(lexicon))
+    return (df.withColumn("_tok", sentiment_tokens(text))
+            .withColumn("_lex", lookup_tokens(F.col("_tok"), lex))
+            .withColumn(out, score_tokens(F.col("_tok"), F.col("_lex"), policy))
+            .drop("_tok", "_lex"))
 
 
 def tag_messages(df: DataFrame, lexicon: DataFrame, text: str = "text",

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.text import issue_type
 from deskpulse.operators import actions as act
 from deskpulse.operators import conversations as conv
 from deskpulse.operators import reports as rep
 from deskpulse.operators.cleaning import clean_messages
-from deskpulse.operators.sentiment import cleaned_customer_messages, tag_messages, with_sentiment
+from deskpulse.operators.sentiment import cleaned_customer_messages with_sentiment
 from deskpulse.plans.common import Tables
 from deskpulse.sources.files import write_parquet
 
@@ -33,7 +34,7 @@ def issue_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Counts of issue-type moves from a customer's message to their next one."""
     t = Tables(spark, root)
     cust = cleaned_customer_messages(t.messages).select("tweet_id", "author_id", "created_at", "text")
-    return conv.issue_transitions(tag_messages(cust, t.lexicon))
+    return conv.issue_transitions(cust.withColumn("nature_of_support_request", issue_type("text")))
 
 
 def _threads(t: Tables) -> tuple[DataFrame, DataFrame]:

@@ -16,8 +16,8 @@ storage so that a stopped run resumes where it left off:
   the previous one, so a rerun rewrites the same version.
 * :func:`refresh_stage_tables` lands delivery files not seen before, keeps
   the landed-file listing as its checkpoint, and rebuilds the interaction
-  and tagged tables only when landed data is newer than they are (fully when
-  a landed file was edited in place).
+  and tagged tables only when landed data is newer than they are.  A file that
+  was edited in place is landed again; files that left the inbox stay landed.
 """
 
 from __future__ import annotations
@@ -51,7 +51,9 @@ def _earlier(spark: SparkSession, table: str, day: str) -> DataFrame | None:
 
 def apply_day(spark: SparkSession, messages: DataFrame, folder: str, day: str) -> None:
     """Merge the rows that arrived on ``day`` into the stored first copies and pairs."""
-    batch = messages.where(F.to_date("arrived_at") == F.lit(day).cast("date"))
+    start = F.lit(day).cast("date")
+    batch = messages.where((F.col("arrived_at") >= start.cast("timestamp"))
+                           & (F.col("arrived_at") < F.date_add(start, 1).cast("timestamp")))
     firsts = first_deliveries(batch).select(*SEEN_COLUMNS)
     seen = _earlier(spark, f"{folder}/seen", day)
     if seen is not None:
@@ -75,13 +77,15 @@ def last_applied(spark: SparkSession, folder: str) -> str | None:
 
 def upsert_interactions(spark: SparkSession, messages: DataFrame, folder: str,
                         stop_after: int | None = None) -> DataFrame:
-    """Apply every arrival day not applied yet, in day order; returns the stored table.
+    """Apply the last applied day again and every later one, in day order; returns the stored table.
+
+    More rows may have landed on the last applied day since.
 
     ``stop_after`` applies at most that many days in this run (a planned
     stop); the next run resumes at the next unapplied day.
     """
     done = last_applied(spark, folder)
-    todo = [d for d in _day_values(messages) if done is None or d > done]
+    todo = [d for d in _day_values(messages) if done is None or d >= done]
     for day in todo[:stop_after] if stop_after is not None else todo:
         apply_day(spark, messages, folder, day)
     return stored_interactions(spark, folder)
@@ -144,22 +148,34 @@ def state_table(spark: SparkSession, table: str) -> DataFrame:
                     F.col("latest.resolved").alias("latest_resolved"))
 
 
+PAIR_ORDER = "greatest(seq_customer, seq_support)"
+
+
 def pair_batches(tagged: DataFrame, batches: int) -> list[DataFrame]:
     """Tagged pairs cut into ``batches`` runs of the larger of their two seq values."""
-    order = F.greatest("seq_customer", "seq_support")
-    lo, hi = tagged.agg(F.min(order), F.max(order)).first()
+    lo, hi = tagged.agg(F.min(F.expr(PAIR_ORDER)), F.max(F.expr(PAIR_ORDER))).first()
     if lo is None:
         return []
     step = (hi - lo) // batches + 1
-    return [tagged.where((order >= lo + i * step) & (order < lo + (i + 1) * step))
+    return [tagged.where((F.expr(PAIR_ORDER) >= lo + i * step) & (F.expr(PAIR_ORDER) < lo + (i + 1) * step))
             for i in range(batches)]
 
 
 def upsert_customer_states(spark: SparkSession, tagged: DataFrame, table: str,
                            batches: int = 4) -> DataFrame:
-    """Feed the tagged pairs in ``batches`` ordered batches; returns the final case table."""
-    for i, b in enumerate(pair_batches(tagged, batches)):
+    """Merge the tagged pairs not merged yet in ``batches`` ordered batches; returns the case table.
+
+    Each version's largest order value is recorded once it is written.  The next
+    run goes on after it, and writes a version that a stopped run left again.
+    """
+    done = _listing(spark, f"{table}/_merged.json") or {"version": -1, "order": None}
+    if done["order"] is not None:
+        tagged = tagged.where(F.expr(PAIR_ORDER) > done["order"])
+    for i, b in enumerate(pair_batches(tagged, batches), done["version"] + 1):
         apply_state_batch(spark, b, table, i)
+        last = b.agg(F.max(F.expr(PAIR_ORDER))).first()[0]
+        done = {"version": i, "order": done["order"] if last is None else last}
+        write_text(spark, f"{table}/_merged.json", json.dumps(done))
     return state_table(spark, table)
 
 
@@ -179,8 +195,8 @@ def refresh_stage_tables(spark: SparkSession, inbox: str, lexicon: DataFrame,
     """Land new delivery files and rebuild stages that lag; returns (tagged table, action).
 
     ``action`` is "none" (nothing new, nothing rewritten), "incremental"
-    (new files landed, stages rebuilt) or "full" (a landed file changed, so
-    everything was landed again and rebuilt).
+    (new files landed, stages rebuilt) or "full" (a landed file changed and was
+    landed again, stages rebuilt).
     """
     now = {name: [size, mtime] for name, size, mtime in file_listing(spark, inbox)}
     landed = _listing(spark, f"{folder}/_landed_files.json")
@@ -188,7 +204,7 @@ def refresh_stage_tables(spark: SparkSession, inbox: str, lexicon: DataFrame,
     new = [n for n in sorted(now) if n not in landed]
     stage = _listing(spark, f"{folder}/_stage.json")
     if changed:
-        action, to_land, landed = "full", sorted(now), {}
+        action, to_land = "full", sorted(changed + new)
     elif new:
         action, to_land = "incremental", new
     elif stage.get("landed") != sorted(landed):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions.rules import choose_channel, documented_channel
 from deskpulse.functions.timefmt import parse_created_at
 from deskpulse.operators import actions as act
+from deskpulse.operators import followups
 from deskpulse.operators import reports as rep
 from deskpulse.operators import sketches as sk
 from deskpulse.operators.cleaning import clean_messages, customer_messages
@@ -19,6 +20,16 @@ from deskpulse.plans.common import Tables
 from deskpulse.sources.landing import validate_messages
 
 
+def customer_reopen_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customers who open a new issue within seven days after a resolved pair."""
+    return followups.customer_reopen_rate(Tables(spark, root).messages)
+
+
+def brand_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Customer messages still unanswered at the end of each day, per brand."""
+    return followups.brand_backlog_daily(Tables(spark, root).messages)
+
+
 def issue_sentiment_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pairs per issue type and sentiment label, with unresolved pairs and customers."""
     t = Tables(spark, root)

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from comparison import assert_same_rows, data_dir, duck
 from deskpulse.operators import conversations as conv
 from deskpulse.operators.ordering import running_count, with_previous
 from deskpulse.plans import conversation_queries as Q

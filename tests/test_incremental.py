@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from comparison import assert_same_rows, data_dir
 from deskpulse.operators import actions as act
 from deskpulse.operators.interactions import build_interactions
 from deskpulse.plans import incremental as inc

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 from deskpulse.plans import reference_sql as R
 from deskpulse.plans import post_queries as P
 from deskpulse.plans import report_queries as RQ
@@ -58,7 +58,7 @@ CASES = [
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, folder_name, name, job, sql):
-    from conftest import data_dir
+    from comparison import data_dir
 
     folder = data_dir(folder_name)
     actual = job(spark, folder).toPandas()

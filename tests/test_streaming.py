@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparison import data_dir
 from deskpulse.plans.common import Tables
 from deskpulse.sources.tables import MESSAGE_SCHEMA
 from deskpulse.streaming import messages as sm
