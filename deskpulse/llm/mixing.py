@@ -76,7 +76,7 @@ def find_exponent(totals: DataFrame, target_entropy: float | None = None, max_re
 
 
 def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeats: float = 2.0,
-                block_words: int = 2_000_000, seed: int = 11, source_col: str = "source", text_col: str = "text",
+                block_words: int = 200_000, seed: int = 11, source_col: str = "source", text_col: str = "text",
                 id_col: str = "doc_id") -> DataFrame:
     """One row for each time a document appears in the mixture.
 
