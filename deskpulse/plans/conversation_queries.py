@@ -10,7 +10,7 @@ from deskpulse.operators import actions as act
 from deskpulse.operators import conversations as conv
 from deskpulse.operators import reports as rep
 from deskpulse.operators.cleaning import clean_messages
-from deskpulse.operators.sentiment import cleaned_customer_messages with_sentiment
+from deskpulse.operators.sentiment import cleaned_customer_messages, with_sentiment
 from deskpulse.plans.common import Tables
 from deskpulse.sources.files import write_parquet
 
