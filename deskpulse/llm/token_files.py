@@ -40,7 +40,7 @@ from deskpulse.session import run_folder
 from deskpulse.sources.tables import read_table
 
 MAGIC = b"ARROW1"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_200_000
 
 
 class Encoder:
