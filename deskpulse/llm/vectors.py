@@ -10,7 +10,8 @@ Vectors link when their labels are equal and their cosine is at least
    that no kept neighbour hides behind a closer one, with links back.
 3. A vector's lists from all its shards are united.
 4. Each vector searches the shard of its nearest centre: greedily from the
-   medoid, then outwards over everything within range.
+   medoid, then outwards from what it found, and from its own place in the
+   graph, over everything within range.
 5. A hit counts only if its cosine in double precision reaches the threshold.
 6. A sample of vectors is compared with all others.  If the search found fewer
    than ``min_recall`` of their links, it is repeated with twice the overlap
@@ -37,6 +38,8 @@ from deskpulse.sources.tables import read_table
 
 DEGREE = 24
 CANDIDATES = 64
+FAR_LINKS = 8
+SLACK = 0.1  # the search also walks over vectors that miss the threshold by so much
 QUERY_ROWS = 256
 
 
@@ -54,13 +57,15 @@ def pruned_neighbours(vectors: np.ndarray, alpha: float = 1.2, seed: int = 3) ->
     count = len(vectors)
     rng = np.random.default_rng(seed)
     near = min(CANDIDATES, count - 1)
-    starts, ends = [], []
+    starts, ends, far = [], [], []
+    steps = np.unique(np.geomspace(max(near, 1), count - 1, FAR_LINKS).astype(int)) - 1
     for low in range(0, count, QUERY_ROWS):
         rows = np.arange(low, min(low + QUERY_ROWS, count))
         cosine = vectors[rows] @ vectors.T
         cosine[np.arange(len(rows)), rows] = -2
-        found = np.argpartition(-cosine, near - 1, axis=1)[:, :near]
-        found = np.concatenate([found, rng.integers(0, count, (len(rows), 8))], axis=1)
+        ranked = np.argsort(-cosine, axis=1)
+        found = ranked[:, :near]
+        far.append(ranked[:, steps])
         own = np.take_along_axis(cosine, found, 1)
         order = np.argsort(-own, axis=1)
         found, own = np.take_along_axis(found, order, 1), np.take_along_axis(own, order, 1)
@@ -79,7 +84,9 @@ def pruned_neighbours(vectors: np.ndarray, alpha: float = 1.2, seed: int = 3) ->
     back = np.lexsort((-np.einsum("rd,rd->r", vectors[a], vectors[b]), b))  # the closest links back, as many again
     first = np.searchsorted(b[back], b[back])
     back = back[np.arange(len(back)) - first < DEGREE]
-    a, b = np.concatenate([a, b[back]]), np.concatenate([b, a[back]])
+    # links to ever farther ranks, and random ones, are not pruned: they join groups that near links leave apart
+    far = np.concatenate([np.concatenate(far), rng.integers(0, count, (count, FAR_LINKS))], axis=1)
+    a, b = (np.concatenate(x) for x in ((a, b[back], np.repeat(np.arange(count), far.shape[1])), (b, a[back], far.ravel())))
     pairs = np.unique(a * count + b)
     return np.split(pairs % count, np.searchsorted(pairs // count, np.arange(1, count)))
 
@@ -94,7 +101,11 @@ def range_search(vectors: np.ndarray, edges: np.ndarray, offsets: np.ndarray, qu
     done = np.ones((len(queries), beam), bool)
     pool[:, 0], score[:, 0], done[:, 0] = medoid, vectors[queries] @ vectors[medoid], False
     seen[:, medoid] = True
-    hits_q, hits = [np.flatnonzero(score[:, 0] >= threshold)], [np.full((score[:, 0] >= threshold).sum(), medoid)]
+    near = np.flatnonzero((score[:, 0] >= threshold - SLACK) & (queries != medoid))
+    seen[np.arange(len(queries)), queries] = True
+    # the expansion also starts from the query's own place in the graph
+    hits_q, hits = [np.arange(len(queries)), near], [queries, np.full(len(near), medoid)]
+    cosines = [np.ones(len(queries)), score[near, 0]]
 
     def step(q: np.ndarray, nodes: np.ndarray):
         """Unseen neighbours of the nodes, with their cosine to the query."""
@@ -104,9 +115,10 @@ def range_search(vectors: np.ndarray, edges: np.ndarray, offsets: np.ndarray, qu
         own, new = np.divmod(np.unique((own * len(vectors) + new)[~seen[own, new]]), len(vectors))
         seen[own, new] = True
         cosine = np.einsum("rd,rd->r", vectors[queries[own]], vectors[new])
-        within = cosine >= threshold
+        within = cosine >= threshold - SLACK
         hits_q.append(own[within])
         hits.append(new[within])
+        cosines.append(cosine[within])
         return own, new, cosine
 
     while len(left := np.flatnonzero(~done.all(1))):
@@ -133,7 +145,7 @@ def range_search(vectors: np.ndarray, edges: np.ndarray, offsets: np.ndarray, qu
         if len(q):
             step(q, nodes)
     q, nodes = np.concatenate(hits_q), np.concatenate(hits)
-    other = queries[q] != nodes
+    other = (np.concatenate(cosines) >= threshold) & (queries[q] != nodes)
     return q[other], nodes[other]
 
 
