@@ -63,7 +63,7 @@ def pruned_neighbours(vectors: np.ndarray, alpha: float = 1.2, seed: int = 3) ->
         rows = np.arange(low, min(low + QUERY_ROWS, count))
         cosine = vectors[rows] @ vectors.T
         cosine[np.arange(len(rows)), rows] = -2
-        ranked = np.argsort(-cosine, axis=1)
+        ranked = np.argpartition(-cosine, np.append(steps, near - 1), axis=1)  # only these ranks are in place
         found = ranked[:, :near]
         far.append(ranked[:, steps])
         own = np.take_along_axis(cosine, found, 1)
