@@ -151,12 +151,22 @@ def stratified_split(df: DataFrame, label: str, keys, test_share: float = 0.2, s
             .drop("_rank", "_quota"))
 
 
+def hash_sample(df: DataFrame, keys, rows: int, seed: int = 42) -> DataFrame:
+    """The ``rows`` rows with the smallest seeded hashes of their key, or all if there are fewer."""
+    ranked = hash_rank(df, [], seeded_hash(seed, "sample", *keys), keys)
+    return ranked.where(F.col("_rank") <= rows).drop("_rank")
+
+
 def sample_per_group(df: DataFrame, group: str, keys, k: int, seed: int = 42,
                      salt: str = "review") -> DataFrame:
-    """min(k, size) rows per group without replacement, reproducible for the seed."""
+    """min(k, size) rows per group without replacement, reproducible for the seed.
+
+    ``k`` is small, so Spark's group limit cuts each group to k rows per map
+    task before the shuffle.
+    """
     keys = list(keys)
-    ranked = hash_rank(df, [group], seeded_hash(seed, salt, *keys), keys)
-    return ranked.where(F.col("_rank") <= k).drop("_rank")
+    first = Window.partitionBy(group).orderBy(seeded_hash(seed, salt, *keys), *keys)
+    return df.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= k).drop("_rank")
 
 
 def balanced_class_weights(df: DataFrame, label: str, name: str = "posts") -> DataFrame:

@@ -3,15 +3,14 @@
 Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles the
 Greenwald-Khanna summaries behind ``percentile_approx``; both merge partial
 sketches across map tasks, so a hot group never gathers its raw values in
-one place.  Heavy customers come from mergeable Misra-Gries summaries built
-per partition.
+one place.  Heavy customers come from a frequent-items sketch
+(``approx_top_k``), merged in the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,51 +44,16 @@ def approx_reply_latency_quantiles(interactions: DataFrame) -> DataFrame:
                                         for i, n in enumerate(["p50", "p90", "p99"])]))
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary of a key column, plus the partition's row count.
-
-    Keeps at most ``counters`` keys; each kept count undercounts by at most
-    (partition rows) / (counters + 1).  Memory stays at one batch plus the
-    summary however many distinct keys the partition holds.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            counts = pdf["key"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"key": summary.index.astype(str), "count": summary.values.astype("int64"),
-                            "is_total": False})
-        yield pd.concat([out, pd.DataFrame({"key": [None], "count": [total], "is_total": [True]})],
-                        ignore_index=True)
-
-    return run
-
-
-def approx_heavy_hitters(df: DataFrame, key: str, share: float = 0.001,
-                         slack: float = 0.1) -> DataFrame:
+def approx_heavy_hitters(df: DataFrame, key: str, share: float = 0.001, slack: float = 0.1) -> DataFrame:
     """Keys holding more than ``share`` of rows, with counts within ``slack * share * N``.
 
-    Summaries of ``ceil(1 / (slack * share))`` counters per partition are
-    merged by summing; the merged estimate undercounts by at most
-    N / (counters + 1).  Keys with an estimate above (1 - slack) * share * N
-    are reported: every key above share * N is found and none at or below
-    (1 - slack) * share * N is.
+    A frequent-items sketch is off by at most 3.5 / (tracked items) of all
+    rows.  It tracks enough items to stay within half the slack, and keys with
+    an estimate above (1 - slack / 2) * share * N are reported: every key above
+    share * N is found and none at or below (1 - slack) * share * N is.
     """
-    import math
-
-    counters = math.ceil(1.0 / (slack * share))
-    summaries = (df.select(F.col(key).cast("string").alias("key"))
-                 .mapInPandas(_misra_gries(counters), "key string, count long, is_total boolean"))
-    summaries = summaries.cache()
-    n = summaries.where(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
-    bound = (1.0 - slack) * share * n
-    result = (summaries.where(~F.col("is_total")).groupBy("key").agg(F.sum("count").alias("est"))
-              .where(F.col("est") > F.lit(bound))
-              .select(F.col("key").alias(key), F.col("est").cast("bigint").alias("messages_est")))
-    return result
+    tracked = math.ceil(8 / (slack * share))
+    most = math.ceil(1 / ((1 - slack) * share))  # no more keys can hold that share
+    found = df.agg(F.expr(f"approx_top_k({key}, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (found.select("n", F.inline("top")).where(F.col("count") > (1 - slack / 2) * share * F.col("n"))
+            .select(F.col("item").alias(key), F.col("count").alias("messages_est")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.rules import choose_channel, documented_channel
+from deskpulse.functions.text import is_resolved, issue_type
 from deskpulse.functions.timefmt import parse_created_at
 from deskpulse.operators import actions as act
 from deskpulse.operators import followups
@@ -77,11 +78,10 @@ def reply_latency_by_brand(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_issue_trend(spark: SparkSession, root: str) -> DataFrame:
     """Customer messages per creation day and issue type, with unresolved counts."""
-    t = Tables(spark, root)
-    cust = customer_messages(clean_messages(t.messages))
-    tagged = _tag_customers(t.messages, t.lexicon)
-    times = cust.select("tweet_id", parse_created_at("created_at").alias("created_ts"))
-    return rep.daily_issue_trend(tagged.join(times, "tweet_id"))
+    cust = customer_messages(clean_messages(Tables(spark, root).messages))
+    return rep.daily_issue_trend(cust.select(parse_created_at("created_at").alias("created_ts"),
+                                             issue_type("text").alias("nature_of_support_request"),
+                                             is_resolved("text").alias("resolved")))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
@@ -148,6 +148,6 @@ def approx_reply_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_heavy_customers(spark: SparkSession, root: str, share: float = 0.001) -> DataFrame:
-    """Customers writing more than a share of all customer messages, by mergeable summaries."""
+    """Customers writing more than a share of all customer messages, by a mergeable sketch."""
     cust = customer_messages(clean_messages(Tables(spark, root).messages))
     return sk.approx_heavy_hitters(cust, "author_id", share)

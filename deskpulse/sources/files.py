@@ -7,7 +7,7 @@ doubling them, and the reader parses multi-line records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,11 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# A null is an empty field and an empty text is "".  The parser hands over the
+# null mark for an empty field, so it must be a string that no text equals.
 CSV_READ_OPTIONS = {
+    "nullValue": "\x00no value\x00",
+    "emptyValue": "",
     "header": "true",
     "multiLine": "true",
     "quote": '"',
@@ -63,22 +67,18 @@ def scan_csv_in_file_order(spark: SparkSession, path: str, schema: T.StructType,
                            order_col: str = "seq") -> DataFrame:
     """Read delivered CSV files and number rows in delivery order.
 
-    Delivery order is file name order, then row order in the file.  A
-    multi-line CSV file is read by a single task, so row positions inside a
-    file are contiguous ids; per-file offsets come from a small per-file
-    count (one row per file), so no global window is needed.
+    Delivery order is file name order, then row order in the file; numbers
+    start at 0.  A multi-line CSV file is read by a single task, so row
+    positions inside a file are contiguous ids, and a file's rows are shifted
+    by the rows of all files before it (one row per file, summed in Spark).
     """
     raw = (spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
            .withColumn("_file", F.col("_metadata.file_path"))
            .withColumn("_rid", F.monotonically_increasing_id()))
-    per_file = raw.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
-    files = sorted(per_file.collect(), key=lambda r: r["_file"])
-    offsets, total = [], 0
-    for r in files:
-        offsets.append((r["_file"], total, r["_first"]))
-        total += r["_n"]
-    off = spark.createDataFrame(offsets, "_file string, _offset long, _first long")
-    return (raw.join(F.broadcast(off), "_file")
+    files = raw.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("_file", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (raw.join(offsets, "_file")
             .withColumn(order_col, F.col("_offset") + F.col("_rid") - F.col("_first"))
             .drop("_file", "_rid", "_offset", "_first"))
 

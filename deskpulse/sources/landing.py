@@ -12,8 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from deskpulse.functions.timefmt import parse_created_at
+from deskpulse.sources.files import scan_csv_in_file_order, write_parquet
 from deskpulse.sources.tables import MESSAGE_SCHEMA
 
 LANDED_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields] + ["created_ts"]
@@ -45,6 +47,22 @@ def land_message_log(spark: SparkSession, messages: DataFrame, folder: str) -> L
     return Landed(table, path, int(counts[0]), int(counts[1]))
 
 
+CSV_DELIVERY_SCHEMA = T.StructType([MESSAGE_SCHEMA[c] for c in (
+    "tweet_id", "author_id", "inbound", "created_at", "text", "response_tweet_id", "in_response_to_tweet_id")])
+
+
+def land_csv_deliveries(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
+    """Land the log from the CSV files in ``inbox``, the form in which it is published.
+
+    ``position`` counts the delivered rows from 1 through all files in name
+    order.  Every row is kept, with its text as delivered; an empty field is
+    null and ``""`` an empty text.
+    """
+    rows = scan_csv_in_file_order(spark, inbox, CSV_DELIVERY_SCHEMA, "position")
+    rows = rows.select((F.col("position") + 1).alias("position"), *CSV_DELIVERY_SCHEMA.names)
+    return spark.read.parquet(write_parquet(rows, f"{folder}/landed"))
+
+
 REASONS = ["repeat_delivery", "null_text", "null_inbound", "bad_created_at", "dangling_reply"]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deskpulse.operators import models
 from deskpulse.operators import sampling as smp
 from deskpulse.operators.metrics import classification_report
+from deskpulse.operators.sketches import approx_heavy_hitters
 
 # Made-up corpus for the tests: each class uses its own words, plus shared
 # filler, an empty text, a repeated text under two labels and a long text.
@@ -103,3 +104,22 @@ def test_samplers_keep_their_counts(spark):
     assert (split["split"] == "test").sum() == math.ceil(0.2 * len(split))
     again = smp.shuffle_split(df, ["id"], 0.2, seed=5).toPandas()
     assert split.sort_values("id")["split"].tolist() == again.sort_values("id")["split"].tolist()
+
+
+def test_hash_sample_takes_exactly_the_rows_asked_for(spark):
+    df = _corpus(spark, per_class=25)
+    some = {r["id"] for r in smp.hash_sample(df, ["id"], 30, seed=5).collect()}
+    assert len(some) == 30
+    assert some == {r["id"] for r in smp.hash_sample(df.repartition(5), ["id"], 30, seed=5).collect()}
+    assert smp.hash_sample(df, ["id"], 1000, seed=5).count() == df.count()
+
+
+def test_heavy_hitters_are_found_within_the_error_bound(spark):
+    # made-up keys: "a" holds a fifth of the rows, "b" 0.13%, "c" 0.085%; the rest appear once
+    rows = 200_000
+    key = (F.when(F.col("id") < 40_000, "a").when(F.col("id") < 40_260, "b").when(F.col("id") < 40_430, "c")
+           .otherwise(F.col("id").cast("string")))
+    got = {r["key"]: r["messages_est"] for r in approx_heavy_hitters(spark.range(rows).select(key.alias("key")), "key").collect()}
+    assert set(got) == {"a", "b"}
+    assert abs(got["a"] - 40_000) <= 20 and abs(got["b"] - 260) <= 20
+    assert approx_heavy_hitters(spark.range(0).select(key.alias("key")), "key").count() == 0
