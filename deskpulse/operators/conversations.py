@@ -43,23 +43,28 @@ def customer_sessions(cleaned: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
         F.count(F.lit(1)).cast("bigint").alias("messages"))
 
 
-def sentiment_shift(scored: DataFrame) -> DataFrame:
-    """First and last message score of every customer with two or more scored messages.
+def sentiment_summary(scored: DataFrame) -> DataFrame:
+    """Each customer's scored messages: their number, mean score, and first and last score.
 
     ``scored`` has tweet_id, author_id, created_at and customer_sentiment.
     First and last come from min/max of a (time, id, score) struct, which
     Spark aggregates partially on the map side, so a busy customer costs one
     row per map task in the shuffle.
     """
-    s = _created(scored)
     key = F.struct("created", "tweet_id", "customer_sentiment")
-    agg = s.groupBy("author_id").agg(F.count(F.lit(1)).cast("bigint").alias("messages"),
-                                     F.min(key).alias("_first"), F.max(key).alias("_last"))
-    first = F.col("_first.customer_sentiment")
-    last = F.col("_last.customer_sentiment")
-    return agg.where(F.col("messages") >= 2).select(
-        "author_id", "messages", first.alias("first_sentiment"), last.alias("last_sentiment"),
-        (last - first).alias("shift"), ((last - first) > 0).alias("improved"))
+    agg = _created(scored).groupBy("author_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("messages"), F.avg("customer_sentiment").alias("mean_sentiment"),
+        F.min(key).alias("_first"), F.max(key).alias("_last"))
+    return agg.select("author_id", "messages", "mean_sentiment",
+                      F.col("_first.customer_sentiment").alias("first_sentiment"),
+                      F.col("_last.customer_sentiment").alias("last_sentiment"))
+
+
+def sentiment_shift(scored: DataFrame) -> DataFrame:
+    """First and last message score of every customer with two or more scored messages."""
+    shift = F.col("last_sentiment") - F.col("first_sentiment")
+    return sentiment_summary(scored).where(F.col("messages") >= 2).select(
+        "author_id", "messages", "first_sentiment", "last_sentiment", shift.alias("shift"), (shift > 0).alias("improved"))
 
 
 def issue_transitions(tagged: DataFrame) -> DataFrame:

@@ -72,15 +72,15 @@ def customer_profile(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("sessions"))
     cust = cleaned_customer_messages(msgs).select("tweet_id", "author_id", "created_at", "text")
     scored = with_sentiment(cust, t.lexicon)
-    mean = scored.groupBy("author_id").agg(F.avg("customer_sentiment").alias("mean_sentiment"))
-    shift = conv.sentiment_shift(scored).select("author_id", F.col("shift").alias("sentiment_shift"))
+    shift = F.when(F.col("messages") >= 2, F.col("last_sentiment") - F.col("first_sentiment"))
+    sentiment = conv.sentiment_summary(scored).select("author_id", "mean_sentiment", shift.alias("sentiment_shift"))
     breached = rep.first_response_breaches(msgs).groupBy("author_id").agg(
         F.count_if("breached").cast("bigint").alias("breached"))
     first_open = act.first_open_pair_per_customer(act.decide_open_pairs(tagged)).select(
         F.col("author_id_customer").alias("author_id"),
         F.col("nature_of_support_request").alias("open_issue"), F.col("channel").alias("open_channel"))
-    profile = (activity.join(sessions, "author_id", "left").join(mean, "author_id", "left")
-               .join(shift, "author_id", "left").join(breached, "author_id", "left")
+    profile = (activity.join(sessions, "author_id", "left").join(sentiment, "author_id", "left")
+               .join(breached, "author_id", "left")
                .join(first_open, "author_id", "left")
                .select("author_id", "messages", "pairs", "unresolved",
                        F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
