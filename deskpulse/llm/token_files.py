@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -40,36 +41,64 @@ from deskpulse.session import run_folder
 from deskpulse.sources.tables import read_table
 
 MAGIC = b"ARROW1"
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 900_000
+
+# Words of these characters are lower-cased and cut into the pieces below by the word tokenizer.
+LATIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+LATIN_PIECES = re.compile("'(?:[stmd]|re|ve|ll)|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
 
 class Encoder:
     """A tokenizer that remembers the ids of words it has seen.
 
-    ``by_word`` says that the tokenizer drops white space and never joins
-    characters across it, so that a text's ids are those of its words.
+    ``by_word`` says that the tokenizer ignores case, drops white space and
+    encodes runs of letters, single digits and runs of other characters each
+    on its own.  A text's ids are then those of its words, and a Latin word's
+    ids those of its pieces, which far fewer words bring anew.
     """
 
     def __init__(self, definition: str, by_word: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer, self.by_word = Tokenizer.from_str(definition), by_word
+        if by_word:
+            marks = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+            self.marks = re.compile("|".join(marks) or "(?!)")  # such as <|endoftext|>: one id, never cut
+            self.cut = Tokenizer.from_str(definition)  # for pieces: nothing is left to normalise or split
+            self.cut.normalizer = normalizers.Sequence([])
+            self.cut.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[bytes, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        self.pieces: dict[str, bytes] = {}
+
+    @staticmethod
+    def _encode(tokenizer, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        latin, other = {}, {}
+        for word in words:
+            text = word.decode()
+            if LATIN_WORD.fullmatch(text) and not self.marks.search(text):
+                latin[word] = LATIN_PIECES.findall(text.lower())
+            else:
+                other[word] = text
+        if len(self.pieces) > CACHED_WORDS:
+            self.pieces.clear()
+        new = list({p for pieces in latin.values() for p in pieces}.difference(self.pieces))
+        self.pieces.update(zip(new, self._encode(self.cut, new)))
+        self.known.update((word, b"".join([self.pieces[p] for p in pieces])) for word, pieces in latin.items())
+        self.known.update(zip(other, self._encode(self.tokenizer, list(other.values()))))
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         if not self.by_word:
-            return self._encode([text])[0]
+            return self._encode(self.tokenizer, [text])[0]
         words = text.encode().split()
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
         if new := list(set(words).difference(self.known)):
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self._encode([w.decode() for w in new])))
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
 
