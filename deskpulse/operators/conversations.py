@@ -79,10 +79,16 @@ def issue_transitions(tagged: DataFrame) -> DataFrame:
 
 
 def reply_links(cleaned: DataFrame) -> DataFrame:
-    """(tweet_id, parent): the parent is the cleaned message it answers, else null."""
+    """(tweet_id, parent): the parent is the cleaned message it answers, else null.
+
+    A message that answers nothing meets itself in the join, so the many of
+    them spread over all tasks instead of sharing the null key.
+    """
     ids = cleaned.select(F.col("tweet_id").alias("parent"))
-    return cleaned.select("tweet_id", "in_response_to_tweet_id").join(
-        ids, F.col("in_response_to_tweet_id") == F.col("parent"), "left").select("tweet_id", "parent")
+    answers = F.col("in_response_to_tweet_id")
+    return cleaned.select("tweet_id", answers).join(
+        ids, F.coalesce(answers, "tweet_id") == F.col("parent"), "left").select(
+        "tweet_id", F.when(answers.isNotNull(), F.col("parent")).alias("parent"))
 
 
 def reconstruct_threads(cleaned: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:

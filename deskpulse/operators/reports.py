@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.text import issue_type
+from deskpulse.functions.text import is_resolved, issue_type
 from deskpulse.functions.timefmt import parse_created_at
 from deskpulse.operators.cleaning import (clean_messages, customer_messages, first_deliveries,
                                           support_messages)
@@ -28,18 +28,18 @@ def issue_sentiment_matrix(tagged: DataFrame) -> DataFrame:
         F.count_distinct("author_id_customer").cast("bigint").alias("customers"))
 
 
-def brand_reply_summary(messages: DataFrame, tagged: DataFrame) -> DataFrame:
+def brand_reply_summary(messages: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per brand: replies sent, customer messages answered, customers served, open pairs."""
-    replies = (support_messages(clean_messages(messages))
-               .groupBy(F.col("author_id").alias("brand")).agg(_count().alias("replies")))
-    pairs = tagged.groupBy(F.col("author_id_support").alias("brand")).agg(
-        F.count_distinct("tweet_id_customer").cast("bigint").alias("answered"),
-        F.count_distinct("author_id_customer").cast("bigint").alias("customers"),
-        F.count_if(~F.col("resolved")).cast("bigint").alias("open_pairs"))
-    return replies.join(pairs, "brand", "left").select(
-        "brand", "replies",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ["answered", "customers", "open_pairs"]])
+    cleaned = clean_messages(messages)
+    cust = customer_messages(cleaned).select(
+        F.col("tweet_id").alias("_answered"), F.col("author_id").alias("_customer"),
+        is_resolved("text", policy).alias("_resolved"))
+    replies = support_messages(cleaned).select(F.col("author_id").alias("brand"), "in_response_to_tweet_id")
+    return replies.join(cust, F.col("in_response_to_tweet_id") == F.col("_answered"), "left").groupBy("brand").agg(
+        _count().alias("replies"),
+        F.count_distinct("_answered").cast("bigint").alias("answered"),
+        F.count_distinct("_customer").cast("bigint").alias("customers"),
+        F.count_if(~F.col("_resolved")).cast("bigint").alias("open_pairs"))
 
 
 def unanswered_customer_messages(messages: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -81,21 +81,22 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
         .where(F.col("copies") >= 2))
 
 
-def customer_activity(messages: DataFrame, tagged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per customer: messages, pairs, unresolved pairs, distinct issues, first and last time."""
-    cust = customer_messages(clean_messages(messages))
+def customer_activity(messages: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per customer: messages, pairs, unresolved pairs, distinct issues, first and last time.
+
+    Replies are counted per message before the join, so a message stays one row.
+    """
+    cleaned = clean_messages(messages)
+    replies = (support_messages(cleaned).where(F.col("in_response_to_tweet_id").isNotNull())
+               .groupBy(F.col("in_response_to_tweet_id").alias("tweet_id")).agg(_count().alias("replies")))
+    pairs = F.coalesce("replies", F.lit(0))
     ts = parse_created_at("created_at")
-    per_msg = cust.groupBy("author_id").agg(
+    return customer_messages(cleaned).join(replies, "tweet_id", "left").groupBy("author_id").agg(
         _count().alias("messages"),
+        F.sum(pairs).alias("pairs"),
+        F.sum(F.when(is_resolved("text", policy), 0).otherwise(pairs)).alias("unresolved"),
         F.count_distinct(issue_type("text", policy)).cast("bigint").alias("issues"),
         F.min(ts).alias("first_at"), F.max(ts).alias("last_at"))
-    per_pair = tagged.groupBy(F.col("author_id_customer").alias("author_id")).agg(
-        _count().alias("pairs"), F.count_if(~F.col("resolved")).cast("bigint").alias("unresolved"))
-    return per_msg.join(per_pair, "author_id", "left").select(
-        "author_id", "messages",
-        F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
-        F.coalesce("unresolved", F.lit(0)).cast("bigint").alias("unresolved"),
-        "issues", "first_at", "last_at")
 
 
 def pair_latencies(interactions: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def customer_profile(spark: SparkSession, root: str) -> DataFrame:
     # shuffle again.
     msgs = cleaned = t.cut(clean_messages(t.messages))
     tagged = act.tag_interactions(msgs, t.lexicon)
-    activity = rep.customer_activity(msgs, tagged).select("author_id", "messages", "pairs", "unresolved")
+    activity = rep.customer_activity(msgs).select("author_id", "messages", "pairs", "unresolved")
     sessions = conv.customer_sessions(cleaned).groupBy("author_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("sessions"))
     cust = cleaned_customer_messages(msgs).select("tweet_id", "author_id", "created_at", "text")

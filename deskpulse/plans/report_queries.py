@@ -39,9 +39,7 @@ def issue_sentiment_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def brand_reply_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per brand: replies sent, messages answered, customers served and open pairs."""
-    t = Tables(spark, root)
-    msgs = t.messages
-    return rep.brand_reply_summary(msgs, act.tag_interactions(msgs, t.lexicon))
+    return rep.brand_reply_summary(Tables(spark, root).messages)
 
 
 def unanswered_customer_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -66,9 +64,7 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: messages, pairs, unresolved pairs, issues, first and last time."""
-    t = Tables(spark, root)
-    msgs = t.messages
-    return rep.customer_activity(msgs, act.tag_interactions(msgs, t.lexicon))
+    return rep.customer_activity(Tables(spark, root).messages)
 
 
 def reply_latency_by_brand(spark: SparkSession, root: str) -> DataFrame:

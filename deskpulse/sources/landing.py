@@ -73,12 +73,13 @@ def failed_checks(messages: DataFrame) -> DataFrame:
     map-side combine; the rows then join that table twice, on their own id
     (repeat check) and on the id they answer (dangling check).  A hot id
     only sends one partial row per map task to the shuffle, and AQE splits
-    a skewed join partition.
+    a skewed join partition.  Rows that answer nothing meet their own id, so
+    they do not share the null key.
     """
     ids = messages.groupBy("tweet_id").agg(F.min("seq").alias("_first_seq"))
     parents = ids.select(F.col("tweet_id").alias("_parent_id"))
     rows = (messages.join(ids, "tweet_id", "left")
-            .join(parents, F.col("in_response_to_tweet_id") == F.col("_parent_id"), "left"))
+            .join(parents, F.coalesce("in_response_to_tweet_id", "tweet_id") == F.col("_parent_id"), "left"))
     checks = [
         ("repeat_delivery", F.col("seq") > F.col("_first_seq")),
         ("null_text", F.col("text").isNull()),
