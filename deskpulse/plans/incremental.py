@@ -27,9 +27,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.operators import actions as act
 from deskpulse.operators.cleaning import MESSAGE_COLUMNS, customer_messages, first_deliveries
-from deskpulse.operators.interactions import INTERACTION_COLUMNS, pair_replies
+from deskpulse.operators.interactions import INTERACTION_COLUMNS, build_interactions, pair_replies
+from deskpulse.operators.sentiment import tag_messages
 from deskpulse.sources.files import file_listing, list_names, read_text, write_text
 from deskpulse.sources.tables import MESSAGE_SCHEMA
 
@@ -220,9 +220,8 @@ def refresh_stage_tables(spark: SparkSession, inbox: str, lexicon: DataFrame,
     messages = (spark.read.schema(MESSAGE_SCHEMA).option("basePath", f"{folder}/landed")
                 .parquet(*paths))
     messages = messages.select(*[f.name for f in MESSAGE_SCHEMA.fields])
-    interactions = pair_replies(first_deliveries(messages).where(F.col("text").isNotNull()))
-    interactions.write.mode("overwrite").parquet(f"{folder}/interactions")
-    tagged = act.tag_interactions(messages, lexicon).select(*TAGGED_STAGE_COLUMNS)
-    tagged.write.mode("overwrite").parquet(f"{folder}/tagged")
+    build_interactions(messages).write.mode("overwrite").parquet(f"{folder}/interactions")
+    tagged = tag_messages(spark.read.parquet(f"{folder}/interactions"), lexicon, "text_customer")
+    tagged.select(*TAGGED_STAGE_COLUMNS).write.mode("overwrite").parquet(f"{folder}/tagged")
     write_text(spark, f"{folder}/_stage.json", json.dumps({"landed": sorted(landed)}))
     return spark.read.parquet(f"{folder}/tagged"), action
