@@ -12,10 +12,16 @@ Vectors link when their labels are equal and their cosine is at least
 4. Each vector searches the shard of its nearest centre: greedily from the
    medoid, then outwards from what it found, and from its own place in the
    graph, over everything within range.
-5. A hit counts only if its cosine in double precision reaches the threshold.
-6. A sample of vectors is compared with all others.  If the search found fewer
+5. A dense group fills many shards.  Each vector is therefore also compared
+   with the vectors at home in every other shard whose centre lies within twice
+   the threshold's angle.  That finds all links to vectors that have a centre
+   within the threshold, as those with many more than ``shard_rows`` links do.
+   Vectors that the search of step 4 could meet are left out, so that no link
+   counts twice.
+6. A hit counts only if its cosine in double precision reaches the threshold.
+7. A sample of vectors is compared with all others.  If the search found fewer
    than ``min_recall`` of their links, it is repeated with twice the overlap
-   and twice the beam.
+   and twice the beam.  If the fourth try still finds fewer, that is an error.
 
 Only link counts and one link per vector and group leave a task, never all
 pairs.  Vectors without a label, and those that are null, zero, or hold null
@@ -171,6 +177,18 @@ def _graph(rows: pa.Table) -> pa.RecordBatch:
                            ["node", "near"])
 
 
+def _join(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the groups of both ends of each link under the smaller position."""
+    while len(a):
+        x, y = group[a], group[b]
+        apart = x != y
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(group, np.maximum(x, y), np.minimum(x, y))
+        while (group != group[group]).any():
+            group = group[group]
+    return group
+
+
 def _links(rows: pa.Table, threshold: float, beam: int) -> pa.RecordBatch:
     """Link count of each vector at home in the shard, and the smallest id of its group there."""
     ids, copies, home = (rows[c].to_numpy(zero_copy_only=False) for c in ("node", "copies", "home"))
@@ -190,33 +208,76 @@ def _links(rows: pa.Table, threshold: float, beam: int) -> pa.RecordBatch:
         queries = mine[low:low + QUERY_ROWS]
         q, hits = range_search(vectors, edges, offsets, queries, threshold, beam)
         np.add.at(links, queries[q], copies[hits])
-        a, b = queries[q], hits
-        while len(a):  # join the groups of both ends under the smaller position
-            x, y = group[a], group[b]
-            apart = x != y
-            a, b, x, y = a[apart], b[apart], x[apart], y[apart]
-            np.minimum.at(group, np.maximum(x, y), np.minimum(x, y))
-            while (group != group[group]).any():
-                group = group[group]
+        group = _join(group, queries[q], hits)
     np.minimum.at(least, group, ids)
     # every vector tells its group, so that shards with a vector in common join their groups
     return pa.record_batch([ids, np.where(home, links, 0), least[group]], ["node", "links", "least"])
 
 
-def _nearest(centres: dict[int, tuple[np.ndarray, np.ndarray]], overlap: int):
-    """The numbers of the nearest centres of a vector's label, the nearest first."""
+def _visits(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Links of vectors from other shards, from rows sorted by shard with the vectors at home there first.
+
+    Only the latter are held.  Each visitor tells one of its hits, and the hits tell their group.
+    """
+    names, shard = ["node", "links", "least"], None
+    ids = np.empty(0, np.int64)
+    group = np.empty(0, np.int64)
+    homes: list[pa.Table] = []
+
+    def told() -> pa.RecordBatch:
+        joined = np.flatnonzero(group != np.arange(len(group)))
+        return pa.record_batch([ids[joined], np.zeros(len(joined), np.int64), ids[group[joined]]], names)
+
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        shards, visitor = table["shard"].to_numpy(), table["visitor"].to_numpy().astype(bool)
+        cuts = np.flatnonzero(np.append(True, (np.diff(shards) != 0) | (visitor[1:] != visitor[:-1])))[:len(shards)]
+        for low, high in zip(cuts, np.append(cuts[1:], len(shards))):
+            part = table.slice(low, high - low)
+            if shards[low] != shard:
+                yield told()
+                shard, homes, ids, group = shards[low], [], np.empty(0, np.int64), np.empty(0, np.int64)
+            if not visitor[low]:
+                homes.append(part)
+                continue
+            if homes and not len(ids):
+                rows = pa.concat_tables(homes)
+                ids, copies, vectors = rows["node"].to_numpy(), rows["copies"].to_numpy(), unit_rows(rows["vector"])
+                members = rows["shards"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+                group = np.arange(len(ids))
+            if not len(ids):
+                continue
+            nodes, own, queries = part["node"].to_numpy(), part["home"].to_numpy(), unit_rows(part["vector"])
+            for at in range(0, len(nodes), QUERY_ROWS):
+                block = slice(at, at + QUERY_ROWS)
+                linked = queries[block] @ vectors.T >= threshold
+                first = linked.argmax(1)
+                q, hits = np.nonzero(linked)
+                group = _join(group, first[q], hits)
+                for column in members.T:
+                    linked &= own[block, None] != column
+                some = np.flatnonzero(linked.any(1))
+                yield pa.record_batch([nodes[block][some], linked[some] @ copies, ids[first[some]]], names)
+    yield told()
+
+
+def _nearest(centres: dict[int, tuple[np.ndarray, np.ndarray]], overlap: int, reach: float):
+    """The numbers of the nearest centres of a vector's label, the nearest first, and of the others with a cosine of ``reach``."""
     def find(labels: pa.Array, vectors: pa.Array) -> pa.Array:
-        out: list[list[int]] = [[]] * len(labels)
+        out: list[dict[str, list[int]]] = [{}] * len(labels)
         own = labels.to_numpy(zero_copy_only=False)
         for label in np.unique(own):
             rows = np.flatnonzero(own == label)
             numbers, matrix = centres[label]
             cosine = unit_rows(vectors.take(pa.array(rows))) @ matrix.T
             for row, best in zip(rows, np.argsort(-cosine, axis=1, kind="stable")[:, :overlap]):
-                out[row] = numbers[best].tolist()
-        return pa.array(out, pa.list_(pa.int32()))
+                out[row] = {"shards": numbers[best].tolist()}
+            for row, near, best in zip(rows, cosine >= reach, cosine.argmax(1)):
+                near[best] = False
+                out[row]["visits"] = numbers[near].tolist()
+        return pa.array(out, pa.struct([("shards", pa.list_(pa.int32())), ("visits", pa.list_(pa.int32()))]))
 
-    return F.arrow_udf(find, "array<int>")
+    return F.arrow_udf(find, "struct<shards:array<int>,visits:array<int>>")
 
 
 def _recall(nodes: DataFrame, found: DataFrame, threshold: float, sample: int) -> float:
@@ -264,21 +325,33 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93, shard_rows: int = 200
         numbers = np.flatnonzero(kinds == kind)
         centres[kind] = numbers, unit_rows(share["vector"].take(pa.array(numbers)))
 
+    reach = float(np.cos(min(2 * np.arccos(threshold), np.pi)))
     for _ in range(4):
-        near = distinct.withColumn("shards", _nearest(centres, overlap)("kind", "vector"))
+        near = distinct.withColumn("near", _nearest(centres, overlap, reach)("kind", "vector")).select(
+            "node", "copies", "vector", "near.shards", "near.visits")
         members = checkpointed(near.select("node", "copies", "vector", F.posexplode("shards").alias("rank", "shard"))
                                .withColumn("home", F.col("rank") == 0))
         graph = (members.select("shard", "node", "vector").repartition("shard").sortWithinPartitions("shard", "node")
                  .mapInArrow(lambda b: by_shard(b, _graph), "node bigint, near array<bigint>")
                  .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
+        home = F.col("shards")[0]
+        visits = near.select(F.explode("visits").alias("shard"), F.lit(True).alias("visitor"), "node", "vector", "copies",
+                             F.lit(None).cast("array<int>").alias("shards"), home.alias("home"))
+        visits = (near.select(home.alias("shard"), F.lit(False).alias("visitor"), "node", "vector", "copies", "shards", home.alias("home"))
+                  .unionByName(visits).repartition("shard").sortWithinPartitions("shard", "visitor")
+                  .mapInArrow(lambda b: _visits(b, threshold), "node bigint, links bigint, least bigint"))
         found = checkpointed(
             members.join(graph, "node").select("shard", "node", "vector", "copies", "home", "near")
             .repartition("shard").sortWithinPartitions("shard", "node")
-            .mapInArrow(lambda b, beam=beam: by_shard(b, lambda t: _links(t, threshold, beam)), "node bigint, links bigint, least bigint"))
+            .mapInArrow(lambda b, beam=beam: by_shard(b, lambda t: _links(t, threshold, beam)), "node bigint, links bigint, least bigint")
+            .unionByName(visits))
         counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-        if _recall(distinct, counts, threshold, audited) >= min_recall:
+        recall = _recall(distinct, counts, threshold, audited)
+        if recall >= min_recall:
             break
         overlap, beam = 2 * overlap, 2 * beam
+    else:
+        raise RuntimeError(f"the search found {recall:.4f} of the links of a sample, less than {min_recall}")
     classes = connected_components(found, "node", "least").select("node", "component")
     known = (distinct.join(counts, "node").join(classes, "node", "left")
              .select("label", "vector", (F.col("links") + F.col("copies") - 1).alias("n_links"),

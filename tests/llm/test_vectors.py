@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from deskpulse.llm import vectors
 
@@ -34,6 +35,21 @@ def test_links_and_groups_against_all_pairs(spark):
     assert all(found[i].kept == (found[i].component_id == i) for i in found)
 
 
+def test_dense_group_larger_than_its_shards(spark):
+    rng = np.random.default_rng(6)
+    points = (rng.normal(size=16) + rng.normal(size=(3000, 16)) * 0.02).astype(np.float32)
+    table = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(points)], "vec_id bigint, embedding array<float>, label int")
+    found = vectors.link_vectors(table, shard_rows=30).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(2999, 0)}
+
+
+def test_low_recall_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "_recall", lambda *_: 0.5)
+    table = spark.createDataFrame([(i, [1.0, float(i)], 1) for i in range(20)], "vec_id bigint, embedding array<float>, label int")
+    with pytest.raises(RuntimeError, match="0.5000 of the links"):
+        vectors.link_vectors(table)
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
     assert vectors.link_vectors(table).count() == 0
