@@ -12,8 +12,9 @@ is checked before the items are gathered; apply larger benchmarks suite by
 suite, since removals add up.
 
 Null and empty texts have no words: such documents hit nothing, such items
-match nothing.  Items without an id match nothing either.  Rows that repeat an
-item count once.  All columns of the documents are kept.
+match nothing.  The windows of items without an id are hits too, but the list
+of items leaves them out.  Rows that repeat an item count once.  All columns of
+the documents are kept.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ _FILTER_BITS = 20
 class BenchmarkWindows:
     """All windows of a set of (id, text) items, by length in words and by hash."""
 
-    def __init__(self, items: list[tuple[str, str]], n: int):
+    def __init__(self, items: list[tuple[str | None, str]], n: int):
         windows: dict[tuple[bytes, ...], set[str]] = defaultdict(set)
         for item, text in items:
             data = tx.LOWER[np.frombuffer(text.encode(), np.uint8)]
@@ -46,7 +47,7 @@ class BenchmarkWindows:
             words = [data[a:b].tobytes() for a, b in zip(starts, ends)]
             size = min(n, len(words))
             for i in range(len(words) - size + 1 if words else 0):
-                windows[tuple(words[i:i + size])].add(item)
+                windows[tuple(words[i:i + size])].update([] if item is None else [item])
         self.items: list[list[str]] = []
         self.letters: list[np.ndarray] = []
         self.lengths: list[np.ndarray] = []
@@ -121,7 +122,7 @@ _ARROW = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa
 def benchmark_windows(benchmark: DataFrame, n: int = 10, id_col: str = "item_id", text_col: str = "text",
                       max_benchmark_bytes: int = 256 << 20) -> BenchmarkWindows:
     """Gather the benchmark's windows, after a check of its size."""
-    items = benchmark.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).alias("text")).dropna()
+    items = benchmark.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).alias("text")).dropna(subset=["text"])
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > max_benchmark_bytes:
         raise ValueError(f"the benchmark has {size} bytes of text, more than {max_benchmark_bytes}; apply its suites one by one")

@@ -21,11 +21,12 @@ def expected(text, items, n):
     for item, body in items:
         w = words(body)
         size = min(n, len(w))
-        for i in range(len(w) - size + 1 if w and item is not None else 0):
+        for i in range(len(w) - size + 1 if w else 0):
             for at in range(len(found) - size + 1):
                 if found[at:at + size] == w[i:i + size]:
                     hit.update(range(at, at + size))
-                    named.add(str(item))
+                    if item is not None:
+                        named.add(str(item))
     return len(found), len(hit), sorted(named)
 
 
@@ -49,6 +50,14 @@ def test_hits_equal_a_plain_scan(spark, items):
         assert sum(len(words(c)) for c in cut) == hits.n_hit
 
 
+def test_items_without_an_id_are_removed_too(spark):
+    docs = spark.createDataFrame([(1, "before some leaked words after"), (2, "nothing of it")], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(None, "some leaked words")], "item_id bigint, text string")
+    assert [r.doc_id for r in dc.remove_benchmark_text(docs, bench).collect()] == [2]
+    hits = dc.find_benchmark_text(docs, bench).filter("doc_id = 1").first().benchmark_hits
+    assert hits.n_hit == 3 and hits["items"] == []
+
+
 def test_removal_by_document_and_by_span(spark, items):
     docs = spark.createDataFrame(corpora.documents(), corpora.SCHEMA)
     bench = spark.createDataFrame(items[:3], "item_id bigint, text string")
