@@ -39,7 +39,8 @@ BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 SEPARATOR = BREAK.copy()
 SEPARATOR[[0x20, 0x09]] = True
 BITMAP = 1 << 26
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
+HELD_PAIRS = 4 << 20
 
 
 @dataclass
@@ -76,10 +77,21 @@ def _words(batch: pa.RecordBatch) -> Iterator[Words]:
 
 
 def _counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [np.empty(0, np.uint64)], 0
+
+    def told() -> pa.RecordBatch:
+        pairs, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.record_batch([pairs.view(np.int64), counts], ["pair", "n"])
+
     for batch in batches:
         for words in _words(batch):
-            pairs, counts = np.unique(words.pairs[words.joined], return_counts=True)
-            yield pa.record_batch([pairs.view(np.int64), counts], ["pair", "n"])
+            held.append(words.pairs[words.joined])
+            size += len(held[-1])
+            if size > HELD_PAIRS:
+                yield told()
+                held, size = [], 0
+    if held:
+        yield told()
 
 
 def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
