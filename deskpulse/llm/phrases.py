@@ -8,10 +8,10 @@ gives the count of all phrases of every length, and those of each language's
 words.
 
 A window is also padded where a pair of words begins that is too rare to be
-part of any candidate.  The first scan counts pairs by their hash and marks the
-frequent ones in a bitmap of ``BITMAP`` bits, at any size of the corpus.  Pairs
-that share a bit with a frequent one only leave some windows longer than need
-be, so counts stay exact.
+part of any candidate, and windows of rare words count as empty ones.  The
+first scan counts words and pairs by their hash and marks the frequent ones in
+a bitmap of ``BITMAP`` bits, at any size of the corpus.  Rare ones that share a
+bit with them only leave some windows longer than need be, so counts stay exact.
 
 Texts are lower-cased (A-Z) and cut into pieces at ``.,;:!?`` and line breaks;
 words are what spaces and tabs separate.  Null texts are empty, and texts
@@ -40,7 +40,7 @@ SEPARATOR = BREAK.copy()
 SEPARATOR[[0x20, 0x09]] = True
 BITMAP = 1 << 26
 BLOCK_BYTES = 2 << 20
-HELD_PAIRS = 4 << 20
+HELD_HASHES = 4 << 20
 
 
 @dataclass
@@ -49,7 +49,8 @@ class Words:
 
     texts: np.ndarray  # row of the text that each word is in
     hashes: np.ndarray
-    pairs: np.ndarray  # hash of each word with its language and the next word
+    single: np.ndarray  # hash of each word with its language
+    pairs: np.ndarray  # the same with the next word
     joined: np.ndarray  # whether the next word is in the same piece
     letters: np.ndarray
     first: np.ndarray
@@ -72,33 +73,39 @@ def _words(batch: pa.RecordBatch) -> Iterator[Words]:
         hashes = tx.hash_words(letters, first)
         piece = np.cumsum(BREAK[data])[starts]
         joined = (rows[1:] == rows[:-1]) & (piece[1:] == piece[:-1])
-        pairs = tx.mix(tx.hash_ngrams(hashes, 2) ^ salt[low + rows[:-1]])
-        yield Words(low + rows, hashes, pairs, joined, letters, first)
+        own = salt[low + rows]
+        pairs = tx.mix(tx.hash_ngrams(hashes, 2) ^ own[:-1])
+        yield Words(low + rows, hashes, tx.mix(hashes ^ own), pairs, joined, letters, first)
 
 
-def _counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [np.empty(0, np.uint64)], 0
 
     def told() -> pa.RecordBatch:
-        pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch([pairs.view(np.int64), counts], ["pair", "n"])
+        found, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.record_batch([found.view(np.int64), counts], ["hash", "n"])
 
     for batch in batches:
         for words in _words(batch):
-            held.append(words.pairs[words.joined])
-            size += len(held[-1])
-            if size > HELD_PAIRS:
+            held += words.single, words.pairs[words.joined]
+            size += len(held[-1]) + len(held[-2])
+            if size > HELD_HASHES:
                 yield told()
                 held, size = [], 0
     if held:
         yield told()
 
 
-def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bitmap that has every pair with ``min_count`` or more occurrences in one language."""
-    pairs = texts.mapInArrow(_counted_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("pair", 64 - BITMAP.bit_length() + 1)
-    marks = (pairs.filter(F.col("n") >= min_count).select((bit / 64).cast("int").alias("word"), (bit % 64).cast("int").alias("bit"))
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes >> np.uint64(65 - BITMAP.bit_length())
+    return bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
+
+
+def mark_frequent(texts: DataFrame, min_count: int) -> np.ndarray:
+    """A bitmap that has every word and pair with ``min_count`` or more occurrences in one language."""
+    hashes = texts.mapInArrow(_counted, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    bit = F.shiftrightunsigned("hash", 65 - BITMAP.bit_length())
+    marks = (hashes.filter(F.col("n") >= min_count).select((bit / 64).cast("int").alias("word"), (bit % 64).cast("int").alias("bit"))
              .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow())
     bitmap = np.zeros(BITMAP // 64, np.uint64)
     bitmap[marks["word"].to_numpy()] = marks["bits"].to_numpy().view(np.uint64)
@@ -109,16 +116,14 @@ def _counted_windows(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, long
     """Every different window of a block of texts with its number."""
     for batch in batches:
         for words in _words(batch):
-            bit = words.pairs >> np.uint64(64 - BITMAP.bit_length() + 1)
-            marked = bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)
-            joined = np.append(words.joined & (marked == 1), np.zeros(longest, bool))
-            count = len(words.hashes)
+            joined = np.append(words.joined & _marked(bitmap, words.pairs), np.zeros(longest, bool))
+            count, frequent = len(words.hashes), _marked(bitmap, words.single)
             padded = np.append(words.hashes, np.zeros(longest, np.uint64))
             langs = batch["lang"].take(pa.array(words.texts)).dictionary_encode()
-            size, open_, window = np.ones(count, np.int64), np.ones(count, bool), langs.indices.to_numpy().astype(np.uint64)
-            window = tx.mix(window + np.uint64(1)) ^ words.hashes
+            size, open_, window = frequent.astype(np.int64), frequent, langs.indices.to_numpy().astype(np.uint64)
+            window = tx.mix(window + np.uint64(1)) ^ np.where(frequent, words.hashes, np.uint64(0))
             for k in range(1, longest):
-                open_ &= joined[k - 1:k - 1 + count]
+                open_ = open_ & joined[k - 1:k - 1 + count]
                 size += open_
                 window = tx.mix(window) + np.where(open_, padded[k:k + count], np.uint64(0))
             _, place, counts = np.unique(window, return_index=True, return_counts=True)
@@ -131,7 +136,7 @@ def _counted_windows(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, long
 
 def count_phrases(texts: DataFrame, min_count: int, longest: int) -> DataFrame:
     """(lang, phrase, size, a) of all phrases with ``min_count`` or more occurrences; size 0 counts a language's words."""
-    bitmap = frequent_pairs(texts, min_count)
+    bitmap = mark_frequent(texts, min_count)
     columns = [f"w{k}" for k in range(longest)]
     windows = texts.mapInArrow(lambda b: _counted_windows(b, bitmap, longest),
                                f"lang string, {', '.join(f'{c} string' for c in columns)}, n bigint")
