@@ -21,7 +21,7 @@ def _suffixed(df: DataFrame, suffix: str, extra=()) -> DataFrame:
 
 
 def pair_replies(cleaned: DataFrame, customers: DataFrame | None = None,
-                 extra_columns=()) -> DataFrame:
+                 extra_columns=(), reply_columns=()) -> DataFrame:
     """One row per (customer message, direct brand reply) of cleaned messages.
 
     An inner equi-join of customers on ``tweet_id`` with replies on
@@ -29,13 +29,14 @@ def pair_replies(cleaned: DataFrame, customers: DataFrame | None = None,
     on ``tweet_id`` from the cleaning step, so only the reply side is
     shuffled for the join.  ``customers`` may be the customer side already
     enriched (for example tagged) so per-message work runs once per message,
-    not once per reply; ``extra_columns`` of it are carried after the pair.
+    not once per reply; ``extra_columns`` of it are carried after the pair,
+    and so are ``reply_columns`` of the replies.
     """
     cust = customer_messages(cleaned) if customers is None else customers
     c = _suffixed(cust, "customer", extra_columns)
-    s = _suffixed(support_messages(cleaned), "support")
+    s = _suffixed(support_messages(cleaned), "support", reply_columns)
     pairs = c.join(s, c["tweet_id_customer"] == s["in_response_to_tweet_id_support"], "inner")
-    return pairs.select(*INTERACTION_COLUMNS, *extra_columns)
+    return pairs.select(*INTERACTION_COLUMNS, *extra_columns, *reply_columns)
 
 
 def build_interactions(messages: DataFrame) -> DataFrame:
