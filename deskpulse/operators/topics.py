@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 SLOTS = 1 << 17
 STARTS = 2000
 UNIT = 1 << 20  # weights are whole numbers of this fraction
-SETTLED = 0.002
+MARKS = 1 << 24  # small enough that sums over all messages fit
 ASSIGNED = "number bigint, topic int, distance double"
 
 
@@ -99,7 +99,7 @@ def find_topics(vectors: DataFrame, cut, k: int = 20, seed: int = 42, rounds: in
     length = F.sqrt(F.aggregate("terms", F.lit(0.0), lambda s, t: s + t["weight"] * t["weight"]))
     texts = vectors.groupBy("terms").agg(F.count("*").alias("copies")).withColumn("length", length)
     texts = cut(texts.select(
-        "terms", "copies", F.monotonically_increasing_id().alias("number"), F.xxhash64(F.transform("terms", lambda t: t["term"]), F.lit(seed)).alias("mark"),
+        "terms", "copies", F.monotonically_increasing_id().alias("number"), F.pmod(F.xxhash64("terms", F.lit(seed)), F.lit(MARKS)).alias("mark"),
         F.transform("terms", lambda t: F.pmod(F.xxhash64(t["term"]), F.lit(SLOTS)).cast("int")).alias("slots"),
         F.transform("terms", lambda t: F.round(t["weight"] / F.col("length") * UNIT).cast("bigint")).alias("weights")))
     order = ["mark", "terms"]
