@@ -4,9 +4,9 @@ Each round links every node of an edge list to the smallest neighbour it knows
 (first over larger neighbours, then over smaller ones), which turns any
 component into a star around its smallest node in a number of rounds that
 grows with the logarithm of its size.  Minima are taken before rows move, and
-a node with very many links meets them in a join whose large side adaptive
-execution can split, so no component is gathered in one task.  Every round is
-cut off by a reliable checkpoint.
+nodes with very many links stay where they are in the join (``join_hot_keys``),
+so no component is gathered in one task.  Every round is cut off by a reliable
+checkpoint.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from deskpulse.session import shared_root
 
+HOT_ROWS = 1_000_000
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """The rows, written to the shared checkpoint folder, so that lost executors cost no earlier work."""
@@ -23,13 +25,25 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _to_minimum(pairs: DataFrame) -> DataFrame:
+def join_hot_keys(rows: DataFrame, table: DataFrame, key: str, count: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Inner join of many rows with a table of one row per key, which has the ``count`` of the key's rows.
+
+    Adaptive execution doesn't split the rows of a hot key that meet an aggregate of themselves.  Here the
+    table's rows of keys with more than ``hot_rows`` rows, at most one for so many rows, go to every
+    task instead, and the rows of these keys don't move.
+    """
+    hot = F.broadcast(table.filter(F.col(count) > hot_rows).drop(count))
+    others = rows.join(hot.select(key), key, "left_anti").join(table.filter(F.col(count) <= hot_rows).drop(count), key)
+    return others.unionByName(rows.join(hot, key))
+
+
+def _to_minimum(pairs: DataFrame, hot_rows: int) -> DataFrame:
     """Link every neighbour ``b`` of ``a`` to the smallest node among ``a`` and its neighbours."""
-    least = pairs.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return pairs.join(least, "a")
+    least = pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count("*").alias("n"))
+    return join_hot_keys(pairs, least, "a", "n", hot_rows)
 
 
-def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+def connected_components(links: DataFrame, a: str = "a", b: str = "b", hot_rows: int = HOT_ROWS) -> DataFrame:
     """(node, component) for every node that has a link to another one.
 
     ``component`` is the smallest node that can be reached.  Links may repeat
@@ -42,8 +56,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_minimum(both).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        small = _to_minimum(large)
+        large = _to_minimum(both, hot_rows).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        small = _to_minimum(large, hot_rows)
         edges = checkpointed(small.select(F.col("b").alias("a"), F.col("m").alias("b"))
                              .unionByName(small.select("a", F.col("m").alias("b"))).filter("a != b").distinct())
         new = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

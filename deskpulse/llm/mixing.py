@@ -2,8 +2,8 @@
 
 A source that holds a share p of all words gets a weight in proportion to
 p ** exponent: 1 keeps the corpus as it is, 0 makes all sources equal.  The
-exponent is bisected until the weights reach a target entropy, or until no
-source has to be repeated more than ``max_repeats`` times as often as the
+exponent is bisected until the weights reach a target entropy, if there is one,
+but no source is repeated more than ``max_repeats`` times as often as the
 largest one.
 
 The budget is the smallest at which the largest source passes once, so every
@@ -44,13 +44,13 @@ def source_words(docs: DataFrame, source_col: str = "source", text_col: str = "t
     return docs.groupBy(F.col(source_col).alias("mix_source")).agg(F.sum(_words(text_col)).alias("source_words"))
 
 
-def find_exponent(totals: DataFrame, target_entropy: float | None = None, max_repeats: float = 2.0,
+def find_exponent(totals: DataFrame, target_entropy: float | None = None, max_repeats: float | None = None,
                   steps: int = 24) -> float:
     """Bisect the exponent in [0, 1] on a table of words per source.
 
-    With ``target_entropy`` (in bits) the weights reach that entropy, or come
-    as near as they can.  Otherwise the weights are as even as ``max_repeats``
-    allows.
+    The weights are as even as both limits allow: their entropy is at most
+    ``target_entropy`` (in bits), and no source repeats more than
+    ``max_repeats`` times as often as the largest one.
     """
     filled = totals.filter("source_words > 0")
     bounds = filled.agg(F.sum("source_words").alias("all"), F.max("source_words").alias("most"),
@@ -59,8 +59,10 @@ def find_exponent(totals: DataFrame, target_entropy: float | None = None, max_re
         return 1.0
 
     def too_even(exponent: float) -> bool:
+        if max_repeats is not None and (bounds["least"] / bounds["most"]) ** (exponent - 1) > max_repeats:
+            return True
         if target_entropy is None:
-            return (bounds["least"] / bounds["most"]) ** (exponent - 1) > max_repeats
+            return False
         share = F.col("source_words") / bounds["all"]
         power = F.pow(share, F.lit(exponent))
         s = filled.agg(F.sum(power).alias("t"), F.sum(power * F.log2(share)).alias("l")).first()

@@ -5,9 +5,9 @@ pass over one shard sees all its copies.  Groups are dealt to tasks by hash.
 Each task starts with one partial partition per group (the group alone in one
 slot, the other slots empty) and repeatedly combines the two with the largest
 spread, the fullest slot of one with the emptiest of the other.  What is left
-is one partition of the task's groups into slots; the slot sums of all tasks
-are combined in the same way, which turns slots into shards.  Only those sums
-reach the driver: ``shards`` numbers for every ``groups_per_task`` groups.
+is one partition of the task's groups into slots.  The slot sums of ``FAN``
+tasks are combined in the same way by one task of the next level, and so on, so
+the driver only gets the sums of the last ``FAN`` partitions.
 
 Shards differ little in bytes unless one group is larger than an even share.
 A document weighs the UTF-8 bytes of its text plus ``overhead``.  Null and
@@ -31,6 +31,7 @@ from deskpulse.llm.columns import renamed, restored
 from deskpulse.llm.components import checkpointed
 from deskpulse.sources.tables import read_table
 
+FAN = 1000
 ADDED = ("size", "text_crc32", "shard", "slot")
 
 
@@ -91,7 +92,28 @@ def _slots(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Record
         yield from dealt(held)
 
 
-def balanced_groups(groups: DataFrame, shards: int, groups_per_task: int = 20_000) -> DataFrame:
+def _combined(sums: DataFrame, shards: int, fan: int) -> DataFrame:
+    """(bucket, goes): where the slots of each bucket go, from (bucket, sums)."""
+    if sums.count() <= fan:
+        rows = sums.orderBy("bucket").collect()
+        goes, _ = difference(np.array([r["sums"] for r in rows], np.int64).reshape(len(rows), shards))
+        return sums.sparkSession.createDataFrame([(r["bucket"], g.tolist()) for r, g in zip(rows, goes)], "bucket int, goes array<int>")
+
+    def combine(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("bucket")
+        goes, total = difference(rows["sums"].combine_chunks().flatten().to_numpy().reshape(-1, shards))
+        first = [total.tolist(), *[None] * (rows.num_rows - 1)]
+        return pa.table({"parent": rows["parent"], "bucket": rows["bucket"], "goes": pa.array(goes.tolist(), pa.list_(pa.int32())),
+                         "sums": pa.array(first, pa.list_(pa.int64()))})
+
+    level = checkpointed(sums.withColumn("parent", F.expr(f"cast(bucket div {fan} as int)")).groupBy("parent").applyInArrow(
+        combine, "parent int, bucket int, goes array<int>, sums array<bigint>"))
+    upper = _combined(level.dropna(subset=["sums"]).select(F.col("parent").alias("bucket"), "sums"), shards, fan)
+    upper = upper.select(F.col("bucket").alias("parent"), F.col("goes").alias("on"))
+    return level.join(upper, "parent").select("bucket", F.transform("goes", lambda g: F.get("on", g)).alias("goes"))
+
+
+def balanced_groups(groups: DataFrame, shards: int, groups_per_task: int = 20_000, fan: int = FAN) -> DataFrame:
     """Add ``shard`` to a table of (``key``, ``bytes``) rows with distinct keys."""
     groups = checkpointed(groups)
     buckets = groups.count() // groups_per_task + 1
@@ -99,18 +121,20 @@ def balanced_groups(groups: DataFrame, shards: int, groups_per_task: int = 20_00
              .repartition("bucket").sortWithinPartitions("bucket", F.desc("bytes"), "key"))
     schema = StructType([*dealt.schema, StructField("part", IntegerType())])
     parts = checkpointed(dealt.mapInArrow(lambda batches: _slots(batches, shards), schema))
-    sums = np.zeros((buckets, shards), np.int64)
-    for row in parts.groupBy("bucket", "part").agg(F.sum("bytes").alias("bytes")).collect():
-        sums[row.bucket, row.part] = row.bytes
-    goes, _ = difference(sums)
-    table = parts.sparkSession.createDataFrame(
-        [(b, p, int(goes[b, p])) for b in range(buckets) for p in range(shards)], "bucket int, part int, shard int")
-    return parts.join(table, ["bucket", "part"]).select("key", "shard")
+    filled = parts.groupBy("bucket", "part").agg(F.sum("bytes").alias("bytes")).groupBy("bucket").agg(
+        F.map_from_entries(F.collect_list(F.struct("part", "bytes"))).alias("bytes"))
+    slots = F.sequence(F.lit(0), F.lit(shards - 1))
+    sums = checkpointed(filled.select("bucket", F.transform(slots, lambda p: F.coalesce(F.try_element_at("bytes", p), F.lit(0))).alias("sums")))
+    return parts.join(_combined(sums, shards, fan), "bucket").select("key", F.get("goes", "part").alias("shard"))
 
 
 def assign_shards(docs: DataFrame, shards: int = 24, overhead: int = 8, text_col: str = "text", id_col: str = "doc_id",
-                  rows_per_task: int = 500_000) -> DataFrame:
-    """Add ``size``, ``text_crc32``, ``shard`` and ``slot``, a document's place in its shard from 0 without gaps."""
+                  rows_per_task: int = 500_000, bytes_per_task: int = 256 << 20, shuffle: int | None = None) -> DataFrame:
+    """Add ``size``, ``text_crc32``, ``shard`` and ``slot``, a document's place in its shard from 0 without gaps.
+
+    Slots follow the ids within each part of a shard that one task numbers.  With a seed in ``shuffle`` they
+    are dealt at random there, so rows that repeat a document lie apart.
+    """
     rows, names = renamed(docs)
     text = F.coalesce(F.col(names[text_col]), F.lit(""))
     rows = (rows.withColumn("size", F.octet_length(text).cast("bigint") + overhead)
@@ -118,7 +142,8 @@ def assign_shards(docs: DataFrame, shards: int = 24, overhead: int = 8, text_col
     rows = rows.withColumn("group", F.struct(F.xxhash64(text).alias("h"), "text_crc32", "size"))
     groups = rows.groupBy(F.col("group").alias("key")).agg(F.sum("size").alias("bytes"))
     placed = balanced_groups(groups, shards)
-    pieces = docs.count() // (shards * rows_per_task) + 1
+    total = rows.agg(F.count("*").alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes")).first()
+    pieces = max(total["rows"] // (shards * rows_per_task), total["bytes"] // (shards * bytes_per_task)) + 1
     rows = rows.join(placed, rows["group"] == placed["key"]).drop("group", "key")
     rows = rows.withColumn("piece", F.pmod(F.xxhash64(names[id_col]), F.lit(pieces)))
     if pieces > 1:
@@ -128,6 +153,9 @@ def assign_shards(docs: DataFrame, shards: int = 24, overhead: int = 8, text_col
     else:
         rows = rows.withColumn("first", F.lit(0))
     order = Window.partitionBy("shard", "piece").orderBy(names[id_col], "text_crc32")
+    if shuffle is not None:
+        rows = rows.withColumn("place", F.row_number().over(order))
+        order = Window.partitionBy("shard", "piece").orderBy(F.xxhash64("place", "piece", F.lit(shuffle)), "place")
     rows = rows.withColumn("slot", (F.col("first") + F.row_number().over(order) - 1).cast("bigint"))
     return restored(rows, names, ADDED)
 

@@ -182,13 +182,16 @@ def keep_one_per_group(docs: DataFrame, max_distance: int = 2, words: int = 3, i
                        text_col: str = "text") -> DataFrame:
     """The documents without their near duplicates: of each group the one with the smallest id stays.
 
-    Rows that repeat an id and its text count as one.  Documents without an id stay, once for each text.
+    Rows that repeat an id and its text count as one; those with another text are documents of their own.
+    Documents without an id stay, once for each text.
     """
     found = near_duplicates(docs, max_distance, words, id_col, text_col)
-    gone = found.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    kept = docs.join(gone, id_col, "left_anti").select(*docs.columns)
-    repeated = found.groupBy(id_col).count().filter("count > 1").limit(1).count()
-    return kept.dropDuplicates([id_col, text_col]) if repeated else kept
+    gone = found.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("gone"), "fingerprint").distinct()
+    if found.groupBy(id_col).count().filter("count > 1").isEmpty():
+        return docs.join(gone, docs[id_col] == gone["gone"], "left_anti")
+    own = F.arrow_udf(lambda texts: simhash(texts, words), "bigint")
+    same = (docs[id_col] == gone["gone"]) & (own(docs[text_col]) == gone["fingerprint"])
+    return docs.join(gone, same, "left_anti").dropDuplicates([id_col, text_col])
 
 
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.llm import text as tx
+from deskpulse.llm.components import join_hot_keys
 from deskpulse.sources.tables import read_table
 
 ANCHOR = 32
@@ -198,8 +199,8 @@ def repeated_strings(texts: DataFrame, length: int = 100) -> DataFrame:
     """(id, start, end) of byte runs in ``texts`` (id, text) that repeat earlier ones; runs may overlap."""
     key = F.struct(F.xxhash64("text").alias("h"), F.crc32("text").alias("c"), F.octet_length("text").alias("n"))
     sizes = texts.select("id", key.alias("key")).filter(F.col("key.n") >= length)
-    firsts = sizes.groupBy("key").agg(F.min("id").alias("first"))
-    copies = sizes.join(firsts, "key").filter(F.col("id") != F.col("first")).select("id", F.col("key.n").alias("n"))
+    firsts = sizes.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    copies = join_hot_keys(sizes, firsts, "key", "copies").filter(F.col("id") != F.col("first")).select("id", F.col("key.n").alias("n"))
     own = texts.join(copies, "id", "left_anti")
     anchors = own.mapInArrow(lambda b: _all_anchors(b, length), "hash bigint, id bigint, place bigint")
     repeated = anchors.repartitionByRange("hash", "id").sortWithinPartitions("hash").mapInArrow(_repeated, "id bigint, place bigint")

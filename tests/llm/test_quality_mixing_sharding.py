@@ -88,6 +88,12 @@ def test_exponent_reaches_the_target_entropy(spark):
     assert mixing.find_exponent(totals.limit(0)) == 1.0
 
 
+def test_repeats_stay_bounded_with_a_target_entropy(spark):
+    docs = spark.createDataFrame([(i, "a b c d " * 500, "big") for i in range(50)] + [(100, "two words", "tiny")], "doc_id bigint, text string, source string")
+    passes = Counter(r.doc_id for r in mixing.mix_sources(docs, target_entropy=1.0, max_repeats=4.0).collect())
+    assert passes[100] in (4, 5) and passes[0] == 1
+
+
 def test_mixture_of_odd_rows(spark):
     docs = spark.createDataFrame(corpora.documents(), corpora.SCHEMA)
     assert {r.doc_id for r in mixing.mix_sources(docs).collect()} == {r[0] for r in corpora.documents()}
@@ -112,6 +118,24 @@ def test_shards_are_balanced_whole_and_gapless(spark):
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
 
+def test_levels_of_differencing_balance_as_one(spark):
+    rng = random.Random(3)
+    groups = spark.createDataFrame([(i, rng.randrange(100, 5000)) for i in range(3000)], "key bigint, bytes bigint")
+    for fan in (3, 1000):
+        found = sharding.balanced_groups(groups, 6, groups_per_task=100, fan=fan).join(groups, "key").collect()
+        sums = Counter()
+        for r in found:
+            sums[r.shard] += r.bytes
+        assert len(found) == 3000 and len(sums) == 6 and max(sums.values()) - min(sums.values()) < 20
+
+
+def test_shuffled_slots_part_repeated_documents(spark):
+    rows = [(i % 100, f"text {i % 100}") for i in range(1000)]
+    found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), shards=2, shuffle=5).orderBy("shard", "slot").collect()
+    assert sorted(r.slot for r in found if r.shard == 0) == list(range(sum(r.shard == 0 for r in found)))
+    assert sum(a.doc_id == b.doc_id for a, b in zip(found, found[1:])) < 60
+
+
 def test_differencing_keeps_sums():
     rng = np.random.default_rng(1)
     sums = rng.integers(0, 1000, (50, 6))

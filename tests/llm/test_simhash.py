@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import corpora
@@ -11,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from deskpulse.llm import simhash as sh
-from deskpulse.llm.components import connected_components
+from deskpulse.llm.components import checkpointed, connected_components, join_hot_keys
 
 
 def fingerprint(text, k=3):
@@ -70,6 +71,24 @@ def test_one_document_of_each_group_stays(spark):
     assert sh.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_other_texts_under_a_repeated_id_stay(spark):
+    texts = {k: corpora.sentence(random.Random(i), 40) for i, k in enumerate("TU")}
+    docs = spark.createDataFrame([(3, texts["T"]), (7, texts["T"]), (7, texts["U"]), (7, texts["U"])], "doc_id bigint, text string")
+    assert sorted(map(tuple, sh.keep_one_per_group(docs).collect())) == [(3, texts["T"]), (7, texts["U"])]
+
+
+def test_rows_of_a_hot_key_stay_in_their_tasks(spark):
+    """One key has a third of all rows."""
+    rows = checkpointed(spark.range(30_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("a"), "id").repartition(8))
+    table = rows.groupBy("a").agg(F.max("id").alias("m"), F.count("*").alias("n"))
+    found = join_hot_keys(rows, table, "a", "n", hot_rows=1000)
+    assert found.groupBy("a").agg(F.count("*").alias("n"), F.max("m").alias("m")).exceptAll(table.select("a", "n", "m")).count() == 0
+    tasks = found.filter("a = 0").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 10_000 and max(r["count"] for r in tasks) < 2000
+    hub = spark.range(1, 5000).select(F.lit(0).alias("a"), F.col("id").alias("b"))
+    assert connected_components(hub, hot_rows=100).groupBy("component").count().collect() == [(0, 4999)]
+
+
 def test_components_of_long_chains_and_hubs(spark):
     pairs = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(200, 260)] + [(7, 7), (None, 3), (9, 8)]
     found = connected_components(spark.createDataFrame(pairs, "a bigint, b bigint"))
