@@ -36,8 +36,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the mixture to shards of near-equal size."""
-    return sharding.assign_shards(docs)
+    """Deal the mixture to shards of near-equal size, in an order that parts the repeats of a document."""
+    return sharding.assign_shards(docs, shuffle=11)
 
 
 STAGES = [
