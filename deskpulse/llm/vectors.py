@@ -12,19 +12,17 @@ Vectors link when their labels are equal and their cosine is at least
 4. Each vector searches the shard of its nearest centre: greedily from the
    medoid, then outwards from what it found, and from its own place in the
    graph, over everything within range.
-5. A dense group fills many shards.  Each vector is therefore also compared
-   with the vectors at home in every other shard whose centre lies within twice
-   the threshold's angle.  That finds all links to vectors that have a centre
-   within the threshold, as those with many more than ``shard_rows`` links do.
-   Vectors that the search of step 4 could meet are left out, so that no link
-   counts twice.
+5. A dense group fills many shards.  Where a shard has several vectors within
+   the threshold of its centre, these are also compared with vectors of other
+   shards that lie within twice the threshold's angle of the centre.  So the work
+   follows links: vectors that are merely near each other are not compared.
 6. A hit counts only if its cosine in double precision reaches the threshold.
 7. A sample of vectors is compared with all others.  If the search found fewer
    than ``min_recall`` of their links, it is repeated with twice the overlap
    and twice the beam.  If the fourth try still finds fewer, that is an error.
 
-Only link counts and one link per vector and group leave a task, never all
-pairs.  Vectors without a label, and those that are null, zero, or hold null
+Each link is counted at one place and for both of its ends.  Only link counts and
+one link per vector and group leave a task, never all pairs.  Vectors without a label, and those that are null, zero, or hold null
 or non-finite numbers, link with nothing.  A label's vectors must have one
 length; vectors of another length link with nothing of that label.  Repeated
 ids are vectors of their own that share an id.
@@ -190,8 +188,12 @@ def _join(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _links(rows: pa.Table, threshold: float, beam: int) -> pa.RecordBatch:
-    """Link count of each vector at home in the shard, and the smallest id of its group there."""
-    ids, copies, home = (rows[c].to_numpy(zero_copy_only=False) for c in ("node", "copies", "home"))
+    """Links that the vectors at home in the shard find, by vector, and the smallest id of each vector's group there.
+
+    A link to a vector at home elsewhere may be found there too; then the shard with the smaller number counts it.
+    """
+    ids, copies, shard = rows["node"].to_numpy(), rows["copies"].to_numpy(), rows["shard"][0].as_py()
+    shards = rows["shards"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     vectors = unit_rows(rows["vector"])
     order = np.argsort(ids)
     near = rows["near"].combine_chunks()
@@ -202,31 +204,43 @@ def _links(rows: pa.Table, threshold: float, beam: int) -> pa.RecordBatch:
     edges, owner = place[inside], owner[inside]
     offsets = np.searchsorted(owner, np.arange(len(ids) + 1))
     links, least = np.zeros(len(ids), np.int64), ids.copy()
-    mine = np.flatnonzero(home)
+    mine = np.flatnonzero(shards[:, 0] == shard)
+    number = np.full(len(ids), -1)
+    number[mine] = np.arange(len(mine))
+    both = np.zeros((len(mine), len(mine)), bool)
     group = np.arange(len(ids))
     for low in range(0, len(mine), QUERY_ROWS):
         queries = mine[low:low + QUERY_ROWS]
-        q, hits = range_search(vectors, edges, offsets, queries, threshold, beam)
-        np.add.at(links, queries[q], copies[hits])
-        group = _join(group, queries[q], hits)
+        q, b = range_search(vectors, edges, offsets, queries, threshold, beam)
+        a = queries[q]
+        group = _join(group, a, b)
+        at_home = number[b] >= 0
+        both[number[a[at_home]], number[b[at_home]]] = True
+        a, b = a[~at_home], b[~at_home]
+        other = shards[b, 0]
+        here = (other > shard) | (shards[a] != other[:, None]).all(1)
+        np.add.at(links, a[here], copies[b[here]])
+        np.add.at(links, b[here], copies[a[here]])
+    for low in range(0, len(mine), QUERY_ROWS):
+        block = slice(low, low + QUERY_ROWS)
+        links[mine[block]] += (both[block] | both[:, block].T) @ copies[mine]
     np.minimum.at(least, group, ids)
     # every vector tells its group, so that shards with a vector in common join their groups
-    return pa.record_batch([ids, np.where(home, links, 0), least[group]], ["node", "links", "least"])
+    return pa.record_batch([ids, links, least[group]], ["node", "links", "least"])
 
 
 def _visits(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Links of vectors from other shards, from rows sorted by shard with the vectors at home there first.
+    """Links to vectors from other shards, from rows sorted by shard with the vectors at home there first.
 
     Only the latter are held.  Each visitor tells one of its hits, and the hits tell their group.
     """
     names, shard = ["node", "links", "least"], None
-    ids = np.empty(0, np.int64)
-    group = np.empty(0, np.int64)
+    ids = links = group = np.empty(0, np.int64)
     homes: list[pa.Table] = []
 
     def told() -> pa.RecordBatch:
-        joined = np.flatnonzero(group != np.arange(len(group)))
-        return pa.record_batch([ids[joined], np.zeros(len(joined), np.int64), ids[group[joined]]], names)
+        some = np.flatnonzero((group != np.arange(len(group))) | (links > 0))
+        return pa.record_batch([ids[some], links[some], ids[group[some]]], names)
 
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -236,7 +250,8 @@ def _visits(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
             part = table.slice(low, high - low)
             if shards[low] != shard:
                 yield told()
-                shard, homes, ids, group = shards[low], [], np.empty(0, np.int64), np.empty(0, np.int64)
+                shard, homes = shards[low], []
+                ids = links = group = np.empty(0, np.int64)
             if not visitor[low]:
                 homes.append(part)
                 continue
@@ -244,40 +259,78 @@ def _visits(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
                 rows = pa.concat_tables(homes)
                 ids, copies, vectors = rows["node"].to_numpy(), rows["copies"].to_numpy(), unit_rows(rows["vector"])
                 members = rows["shards"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-                group = np.arange(len(ids))
+                group, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
             if not len(ids):
                 continue
-            nodes, own, queries = part["node"].to_numpy(), part["home"].to_numpy(), unit_rows(part["vector"])
+            nodes, own, queries, weight = part["node"].to_numpy(), part["home"].to_numpy(), unit_rows(part["vector"]), part["copies"].to_numpy()
             for at in range(0, len(nodes), QUERY_ROWS):
                 block = slice(at, at + QUERY_ROWS)
                 linked = queries[block] @ vectors.T >= threshold
+                for column in members.T:  # the visitor's own shard holds these, and its search counts them
+                    linked &= own[block, None] != column
+                some = np.flatnonzero(linked.any(1))
                 first = linked.argmax(1)
                 q, hits = np.nonzero(linked)
                 group = _join(group, first[q], hits)
-                for column in members.T:
-                    linked &= own[block, None] != column
-                some = np.flatnonzero(linked.any(1))
+                links += weight[block] @ linked
                 yield pa.record_batch([nodes[block][some], linked[some] @ copies, ids[first[some]]], names)
     yield told()
 
 
-def _nearest(centres: dict[int, tuple[np.ndarray, np.ndarray]], overlap: int, reach: float):
-    """The numbers of the nearest centres of a vector's label, the nearest first, and of the others with a cosine of ``reach``."""
+Centres = dict[int, tuple[np.ndarray, np.ndarray]]  # numbers and unit vectors of each label's centres
+
+
+def _by_label(labels: pa.Array, vectors: pa.Array, centres: Centres) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(rows, numbers of the label's centres, cosines of the rows to them) in blocks."""
+    own = labels.to_numpy(zero_copy_only=False)
+    for label in np.unique(own):
+        numbers, matrix = centres[label]
+        rows = np.flatnonzero(own == label)
+        for low in range(0, len(rows), 4 * QUERY_ROWS):
+            some = rows[low:low + 4 * QUERY_ROWS]
+            yield some, numbers, unit_rows(vectors.take(pa.array(some))) @ matrix.T
+
+
+def _nearest(centres: Centres, overlap: int, threshold: float):
+    """The numbers of the nearest centres of a vector's label, the nearest first, and whether that one is within the threshold."""
     def find(labels: pa.Array, vectors: pa.Array) -> pa.Array:
-        out: list[dict[str, list[int]]] = [{}] * len(labels)
-        own = labels.to_numpy(zero_copy_only=False)
-        for label in np.unique(own):
-            rows = np.flatnonzero(own == label)
-            numbers, matrix = centres[label]
-            cosine = unit_rows(vectors.take(pa.array(rows))) @ matrix.T
-            for row, best in zip(rows, np.argsort(-cosine, axis=1, kind="stable")[:, :overlap]):
-                out[row] = {"shards": numbers[best].tolist()}
-            for row, near, best in zip(rows, cosine >= reach, cosine.argmax(1)):
-                near[best] = False
-                out[row]["visits"] = numbers[near].tolist()
-        return pa.array(out, pa.struct([("shards", pa.list_(pa.int32())), ("visits", pa.list_(pa.int32()))]))
-
-    return F.arrow_udf(find, "struct<shards:array<int>,visits:array<int>>")
+        out: list[dict | None] = [None] * len(labels)
+        for rows, numbers, cosine in _by_label(labels, vectors, centres):
+            for row, best, core in zip(rows, np.argsort(-cosine, axis=1, kind="stable")[:, :overlap], cosine.max(1) >= threshold):
+                out[row] = {"shards": numbers[best].tolist(), "core": bool(core)}
+        return pa.array(out, pa.struct([("shards", pa.list_(pa.int32())), ("core", pa.bool_())]))
+
+    return F.arrow_udf(find, "struct<shards:array<int>,core:boolean>")
+
+
+def _visited(centres: Centres, dense: np.ndarray, threshold: float):
+    """Other shards that can hold links of a vector: those whose centre is one, and dense ones near enough.
+
+    Of two vectors that are both within the threshold of their centres, only one visits the other.
+    """
+    reach = float(np.cos(min(2 * np.arccos(threshold), np.pi)))
+
+    def find(labels: pa.Array, vectors: pa.Array, shards: pa.Array, core: pa.Array) -> pa.Array:
+        out: list[list[int]] = [[]] * len(labels)
+        own, sure = shards.to_pylist(), core.to_numpy(zero_copy_only=False)
+        for rows, numbers, cosine in _by_label(labels, vectors, centres):
+            near = (cosine >= threshold) | ((cosine >= reach) & dense[numbers])
+            for row, some in zip(rows, near):
+                found = np.setdiff1d(numbers[some], own[row])
+                out[row] = found[found < own[row][0]].tolist() if sure[row] else found.tolist()
+        return pa.array(out, pa.list_(pa.int32()))
+
+    return F.arrow_udf(find, "array<int>")
+
+
+def shards_of(distinct: DataFrame, centres: Centres, overlap: int, threshold: float) -> DataFrame:
+    """Add to each vector its ``shards``, whether it is ``core`` in the first of them, and the shards it ``visits``."""
+    near = distinct.withColumn("near", _nearest(centres, overlap, threshold)("kind", "vector")).select(
+        "kind", "node", "copies", "vector", "near.shards", "near.core")
+    several = near.filter("core").groupBy(F.col("shards")[0].alias("shard")).count().filter("count > 1").toArrow()
+    dense = np.zeros(1 + max((int(numbers.max()) for numbers, _ in centres.values()), default=0), bool)
+    dense[several["shard"].to_numpy()] = True
+    return near.withColumn("visits", _visited(centres, dense, threshold)("kind", "vector", "shards", "core"))
 
 
 def _recall(nodes: DataFrame, found: DataFrame, threshold: float, sample: int) -> float:
@@ -314,34 +367,33 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93, shard_rows: int = 200
     own = own.withColumn("vector", F.when(F.coalesce(usable, F.lit(False)), vector))
     distinct = checkpointed(own.dropna(subset=["vector"]).groupBy("label", "vector").agg(
         F.min("id").alias("node"), F.count("*").alias("copies")).withColumn("kind", F.xxhash64("label", F.size("vector"))))
-    total = max(distinct.count(), 1)
-    wanted = F.ceil(F.col("n") * min(1 / shard_rows, max_centres / total))
-    sizes = distinct.groupBy("kind").agg(F.count("*").alias("n")).select("kind", wanted.alias("wanted"))
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("node")))
-    share = distinct.join(sizes, "kind").withColumn("place", place).filter("place <= wanted").select("kind", "vector").toArrow()
-    centres = {}
-    kinds = share["kind"].to_numpy()
+    # each label's centres are a sample by hash, and the vector with the smallest hash
+    share = min(1 / shard_rows, max_centres / max(distinct.count(), 1))
+    draw = F.pmod(F.xxhash64("node"), F.lit(1 << 40))
+    least = distinct.groupBy("kind").agg(F.min_by(F.struct("node", "vector"), F.struct(draw, "node")).alias("v")).select("kind", "v.*")
+    drawn = distinct.filter(draw < int(share * (1 << 40))).select("kind", "node", "vector").unionByName(least)
+    drawn = drawn.toArrow().sort_by([("kind", "ascending"), ("node", "ascending")])
+    kinds, nodes = drawn["kind"].to_numpy(), drawn["node"].to_numpy()
+    once = np.append(True, (kinds[1:] != kinds[:-1]) | (nodes[1:] != nodes[:-1]))[:len(kinds)]
+    centres: Centres = {}
     for kind in np.unique(kinds):
-        numbers = np.flatnonzero(kinds == kind)
-        centres[kind] = numbers, unit_rows(share["vector"].take(pa.array(numbers)))
+        numbers = np.flatnonzero(once & (kinds == kind))
+        centres[kind] = numbers, unit_rows(drawn["vector"].take(pa.array(numbers)))
 
-    reach = float(np.cos(min(2 * np.arccos(threshold), np.pi)))
     for _ in range(4):
-        near = distinct.withColumn("near", _nearest(centres, overlap, reach)("kind", "vector")).select(
-            "node", "copies", "vector", "near.shards", "near.visits")
-        members = checkpointed(near.select("node", "copies", "vector", F.posexplode("shards").alias("rank", "shard"))
-                               .withColumn("home", F.col("rank") == 0))
+        near = shards_of(distinct, centres, overlap, threshold)
+        home = F.col("shards")[0]
+        members = checkpointed(near.select("node", "copies", "vector", "shards", F.explode("shards").alias("shard")))
         graph = (members.select("shard", "node", "vector").repartition("shard").sortWithinPartitions("shard", "node")
                  .mapInArrow(lambda b: by_shard(b, _graph), "node bigint, near array<bigint>")
                  .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
-        home = F.col("shards")[0]
-        visits = near.select(F.explode("visits").alias("shard"), F.lit(True).alias("visitor"), "node", "vector", "copies",
-                             F.lit(None).cast("array<int>").alias("shards"), home.alias("home"))
-        visits = (near.select(home.alias("shard"), F.lit(False).alias("visitor"), "node", "vector", "copies", "shards", home.alias("home"))
+        columns = ["node", "vector", "copies", "shards", home.alias("home")]
+        visits = near.select(F.explode("visits").alias("shard"), F.lit(True).alias("visitor"), *columns)
+        visits = (near.filter("core").select(home.alias("shard"), F.lit(False).alias("visitor"), *columns)
                   .unionByName(visits).repartition("shard").sortWithinPartitions("shard", "visitor")
                   .mapInArrow(lambda b: _visits(b, threshold), "node bigint, links bigint, least bigint"))
         found = checkpointed(
-            members.join(graph, "node").select("shard", "node", "vector", "copies", "home", "near")
+            members.join(graph, "node").select("shard", "node", "vector", "copies", "shards", "near")
             .repartition("shard").sortWithinPartitions("shard", "node")
             .mapInArrow(lambda b, beam=beam: by_shard(b, lambda t: _links(t, threshold, beam)), "node bigint, links bigint, least bigint")
             .unionByName(visits))

@@ -40,13 +40,48 @@ def test_single_word_scores_and_counts(trained):
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in own))
 
 
-def test_class_model_beats_single_words_on_held_out_text(trained):
-    _, _, found = trained
-    out = [r for r in found if r.doc_id % 7 == 2]
-    assert sum(r.score for r in out) > 0.9 * sum(r.base_score for r in out)
+def test_classes_raise_the_score_of_held_out_text(spark, trained):
+    """Two classes, one of them for ends, leave a model of single words with the same share for unseen ones.
+
+    ``base_score`` gives every unseen word as much as a word seen once would get, so it is a fair measure for
+    texts of seen words only.
+    """
+    rows, _, found = trained
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    single = lm.score_texts(docs, *lm.train(docs.filter("doc_id % 7 != 2"), classes=2, frequent=100, table_words=150)).collect()
+    out, plain = (sum(r.score for r in x if r.doc_id % 7 == 2) for x in (found, single))
+    assert out > 0.95 * plain
+    seen = {w for i, t in rows if i % 7 != 2 for w in (t or "").lower().split()}
+    texts = [(i, " ".join(w for w in (t or "").lower().split() if w in seen)) for i, t in rows if i % 7 == 2]
+    scored = lm.score_texts(spark.createDataFrame(texts, "doc_id bigint, text string"),
+                            *lm.train(docs.filter("doc_id % 7 != 2"), classes=8, frequent=100, table_words=150)).collect()
+    assert sum(r.score for r in scored) > 0.92 * sum(r.base_score for r in scored)
     assert all(r.score < 0 and r.perplexity > 1 for r in found)
 
 
+def test_unseen_words_share_their_probability_by_spelling(spark, trained):
+    rows, model, _ = trained
+    assert np.allclose((10 ** model.letters).reshape(lm.CONTEXTS, lm.SYMBOLS).sum(1), 1)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    words = docs.sparkSession.createDataFrame([], "word bigint, n bigint")
+    texts = spark.createDataFrame([(1, "a777777x"), (2, "q#w$e"), (3, "a777777xa777777x")], "doc_id bigint, text string")
+    score = {r.doc_id: r.score for r in lm.score_texts(texts, model, words).collect()}
+    assert score[1] > score[2] + 1 and score[1] > score[3] + 5
+
+
+def test_rare_words_join_the_class_of_their_contexts(spark):
+    """Invented words that all end alike: nouns stand after determiners, verbs after nouns."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"{rng.choice(['the', 'one'])} n{rng.randrange(400)}zz v{rng.randrange(400)}zz" for _ in range(30))) for i in range(300)]
+    model, _ = lm.train(spark.createDataFrame(rows, "doc_id bigint, text string"), classes=5, frequent=40)
+    import pyarrow as pa
+    kinds = []
+    for kind in "nv":
+        _, hashes, endings, _ = next(lm.tokens(pa.array([" ".join(f"{kind}{i}zz" for i in range(400))])))
+        kinds.append(Counter(model.classes[model.items.of(hashes, endings)].tolist()))
+    assert sum((kinds[0] & kinds[1]).values()) <= 40  # of 800
+
+
 def test_probabilities_sum_to_one(spark, trained):
     rows, model, _ = trained
     assert np.allclose((10 ** model.transitions).sum(1), 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from deskpulse.llm import vectors
@@ -26,7 +27,8 @@ def test_links_and_groups_against_all_pairs(spark):
     linked = (unit @ unit.T >= 0.93) & (labels[:, None] == labels[None, :])
     np.fill_diagonal(linked, False)
     counts = np.array([found[i].n_links for i in range(len(points))])
-    assert (counts <= linked.sum(1)).all() and counts.sum() >= 0.9 * linked.sum()
+    assert (counts <= linked.sum(1)).all() and counts.sum() >= 0.95 * linked.sum()
+    assert counts.sum() % 2 == 0  # both ends of a link count it
     group = np.arange(len(points))
     while (new := np.minimum(group, np.where(linked, group, len(group)).min(1))).tolist() != group.tolist():
         group = new
@@ -43,6 +45,17 @@ def test_dense_group_larger_than_its_shards(spark):
     assert {(r.n_links, r.component_id) for r in found} == {(2999, 0)}
 
 
+def test_near_vectors_without_links_are_not_compared(spark):
+    """All cosines lie near 0.85, below the threshold: no vector visits another shard, whatever their number."""
+    rng = np.random.default_rng(9)
+    for count in (500, 2000):
+        noise = rng.normal(size=(count, 256))
+        points = np.sqrt(0.85) * np.eye(257)[256] + np.sqrt(0.15) * np.pad(noise / np.linalg.norm(noise, axis=1, keepdims=True), ((0, 0), (0, 1)))
+        rows = spark.createDataFrame([(1, i, 1, p.tolist()) for i, p in enumerate(points)], "kind bigint, node bigint, copies bigint, vector array<double>")
+        centres = {1: (np.arange(count // 50), vectors.unit_rows(pa.array(points[::50].tolist())))}
+        assert vectors.shards_of(rows, centres, 4, 0.93).filter("size(visits) > 0").count() == 0
+
+
 def test_low_recall_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(vectors, "_recall", lambda *_: 0.5)
     table = spark.createDataFrame([(i, [1.0, float(i)], 1) for i in range(20)], "vec_id bigint, embedding array<float>, label int")
