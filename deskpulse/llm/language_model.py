@@ -163,23 +163,38 @@ def _contexts(batches: Iterator[pa.RecordBatch], items: Items, own: np.ndarray,
 
 
 def _chosen(batches: Iterator[pa.RecordBatch], gains: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The best class of each slot, from rows sorted by slot; ``gains`` has the gain of each code in each class."""
-    open_slot, open_gain = -1, np.zeros(gains.shape[1])
+    """The best class of each slot, from all rows of the slot; ``gains`` has the gain of each code in each class.
+
+    Gains are whole numbers, so the order of rows doesn't matter.
+    """
+    codes = len(gains)
+    found, total = np.empty(0, np.int64), np.empty((0, gains.shape[1]))
+    held, size = [], 0
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        slot, code, n = (np.concatenate(c) for c in zip(*held))
+        own, place = np.unique(slot, return_inverse=True)
+        order = np.argsort(place, kind="stable")
+        place, code, n = place[order], code[order], n[order]
+        both = np.union1d(found, own)
+        sums = np.zeros((len(both), gains.shape[1]))
+        sums[np.searchsorted(both, found)] = total
+        for low in range(0, len(own), 4096):
+            a, b = np.searchsorted(place, (low, low + 4096))
+            counts = np.bincount((place[a:b] - low) * codes + code[a:b], n[a:b], min(4096, len(own) - low) * codes)
+            sums[np.searchsorted(both, own[low:low + 4096])] += counts.reshape(-1, codes) @ gains
+        return both, sums
+
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        slot = batch["slot"].to_numpy()
-        starts = np.flatnonzero(np.append(True, slot[1:] != slot[:-1]))
-        sums = np.add.reduceat(gains[batch["code"].to_numpy()] * batch["n"].to_numpy()[:, None], starts)
-        own = slot[starts]
-        if own[0] == open_slot:
-            sums[0] += open_gain
-        elif open_slot >= 0:
-            own, sums = np.append(open_slot, own), np.concatenate([open_gain[None], sums])
-        open_slot, open_gain = own[-1], sums[-1]
-        yield pa.record_batch([own[:-1].astype(np.int32), (1 + sums[:-1, 1:].argmax(1)).astype(np.int32)], ["slot", "class"])
-    if open_slot >= 0:
-        yield pa.record_batch([np.array([open_slot], np.int32), np.array([1 + open_gain[1:].argmax()], np.int32)], ["slot", "class"])
+        if batch.num_rows:
+            held.append([batch[c].to_numpy() for c in ("slot", "code", "n")])
+            size += batch.num_rows
+        if size > HELD_CONTEXTS // 4:
+            found, total = merged()
+            held, size = [], 0
+    if held:
+        found, total = merged()
+    yield pa.record_batch([found.astype(np.int32), (1 + total[:, 1:].argmax(1)).astype(np.int32)], ["slot", "class"])
 
 
 def _counted_classes(batches: Iterator[pa.RecordBatch], items: Items, own: np.ndarray, classes: int) -> Iterator[pa.RecordBatch]:
@@ -327,9 +342,10 @@ def train(texts: DataFrame, classes: int = 48, frequent: int = 1000, table_words
     links = member.T @ matrix @ member + 0.5
     size = np.log(links.sum(1))
     gains = np.concatenate([np.log(links), np.log(links.T)]) - size  # [code, class]
+    gains = np.round(gains * (1 << 16))
     text = texts.select("text")
     contexts = checkpointed(text.mapInArrow(lambda b: _contexts(b, items, own, classes), "slot int, code int, n bigint"))
-    chosen = contexts.filter("slot >= 0").repartition("slot").sortWithinPartitions("slot").mapInArrow(
+    chosen = contexts.filter("slot >= 0").repartition("slot").mapInArrow(
         lambda b: _chosen(b, gains), "slot int, class int").toArrow()
     spelled = contexts.filter("slot < 0").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     letters = np.zeros(CONTEXTS * SYMBOLS)
