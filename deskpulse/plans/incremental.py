@@ -14,8 +14,8 @@ storage so that a stopped run resumes where it left off:
   per-customer table: counts add up and the latest pair wins by
   (seq_customer, seq_support).  Each batch writes a new version made from
   the previous one, so a rerun rewrites the same version.
-* :func:`refresh_stage_tables` lands delivery files not seen before, keeps
-  the landed-file listing as its checkpoint, and rebuilds the interaction
+* :func:`refresh_stage_tables` lands all delivery files not seen before in one
+  job, keeps the landed-file listing as its checkpoint, and rebuilds the interaction
   and tagged tables only when landed data is newer than they are.  A file that
   was edited in place is landed again; files that left the inbox stay landed.
 """
@@ -26,6 +26,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from deskpulse.operators.cleaning import MESSAGE_COLUMNS, customer_messages, first_deliveries
 from deskpulse.operators.interactions import INTERACTION_COLUMNS, build_interactions, pair_replies
@@ -199,29 +200,24 @@ def refresh_stage_tables(spark: SparkSession, inbox: str, lexicon: DataFrame,
     landed again, stages rebuilt).
     """
     now = {name: [size, mtime] for name, size, mtime in file_listing(spark, inbox)}
-    landed = _listing(spark, f"{folder}/_landed_files.json")
-    changed = [n for n, meta in landed.items() if n in now and now[n] != meta]
-    new = [n for n in sorted(now) if n not in landed]
-    stage = _listing(spark, f"{folder}/_stage.json")
-    if changed:
-        action, to_land = "full", sorted(changed + new)
-    elif new:
-        action, to_land = "incremental", new
-    elif stage.get("landed") != sorted(landed):
-        action, to_land = "incremental", []
-    else:
+    landed = _listing(spark, f"{folder}/_landed_files.json")  # name: size, time and the landing that read it
+    changed = [n for n, meta in landed.items() if n in now and now[n] != meta[:2]]
+    new = [n for n in now if n not in landed]
+    if not changed and not new and _listing(spark, f"{folder}/_stage.json").get("landed") == landed:
         return spark.read.parquet(f"{folder}/tagged"), "none"
-    for name in to_land:
-        (spark.read.schema(MESSAGE_SCHEMA).parquet(f"{inbox}/{name}")
-         .write.mode("overwrite").parquet(f"{folder}/landed/file={name}"))
-        landed[name] = now[name]
+    if to_land := sorted(changed + new):
+        landing = 1 + max((meta[2] for meta in landed.values()), default=0)
+        rows = spark.read.schema(MESSAGE_SCHEMA).parquet(*[f"{inbox}/{name}" for name in to_land])
+        (rows.select("*", F.col("_metadata.file_name").alias("file")).write.mode("overwrite").partitionBy("file")
+         .parquet(f"{folder}/landed/landing={landing}"))
+        landed |= {name: [*now[name], landing] for name in to_land}
         write_text(spark, f"{folder}/_landed_files.json", json.dumps(landed, sort_keys=True))
-    paths = [f"{folder}/landed/file={name}" for name in sorted(landed)]
-    messages = (spark.read.schema(MESSAGE_SCHEMA).option("basePath", f"{folder}/landed")
-                .parquet(*paths))
-    messages = messages.select(*[f.name for f in MESSAGE_SCHEMA.fields])
+    # a file that was landed again counts with its last landing only
+    current = F.concat_ws("/", "landing", "file").isin([f"{meta[2]}/{name}" for name, meta in landed.items()])
+    schema = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("landing", T.IntegerType()), T.StructField("file", T.StringType())])
+    messages = spark.read.schema(schema).parquet(f"{folder}/landed").where(current).select(*MESSAGE_SCHEMA.names)
     build_interactions(messages).write.mode("overwrite").parquet(f"{folder}/interactions")
     tagged = tag_messages(spark.read.parquet(f"{folder}/interactions"), lexicon, "text_customer")
     tagged.select(*TAGGED_STAGE_COLUMNS).write.mode("overwrite").parquet(f"{folder}/tagged")
-    write_text(spark, f"{folder}/_stage.json", json.dumps({"landed": sorted(landed)}))
-    return spark.read.parquet(f"{folder}/tagged"), action
+    write_text(spark, f"{folder}/_stage.json", json.dumps({"landed": landed}))
+    return spark.read.parquet(f"{folder}/tagged"), "full" if changed else "incremental"
