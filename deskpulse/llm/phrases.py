@@ -140,12 +140,16 @@ def count_phrases(texts: DataFrame, min_count: int, longest: int) -> DataFrame:
     columns = [f"w{k}" for k in range(longest)]
     windows = texts.mapInArrow(lambda b: _counted_windows(b, bitmap, longest),
                                f"lang string, {', '.join(f'{c} string' for c in columns)}, n bigint")
-    sums = windows.groupBy("lang", *columns).agg(F.sum("n").alias("n")).rollup("lang", *columns).agg(
-        F.sum("n").alias("a"), F.grouping_id().alias("summed"))
-    size = F.lit(longest) - F.length(F.regexp_replace(F.bin("summed"), "0", ""))
-    last = F.element_at(F.array(F.lit("-"), *columns), (F.col("size") + 1).cast("int"))
-    return sums.withColumn("size", size).filter((F.col("size") == 0) | ((F.col("size") > 0) & (last != "") & (F.col("a") >= min_count))).select(
-        "lang", F.concat_ws(" ", *columns).alias("phrase"), "size", "a")
+    windows = windows.groupBy("lang", *columns).agg(F.sum("n").alias("a"))
+    # windows have their own count already, so only shorter prefixes are summed and sent on
+    shorter = windows.rollup("lang", *columns[:-1]).agg(F.sum("a").alias("a"), F.grouping_id().alias("summed"))
+    size = F.lit(longest - 1) - F.length(F.regexp_replace(F.bin("summed"), "0", ""))
+    last = F.element_at(F.array(F.lit("-"), *columns[:-1]), (F.col("size") + 1).cast("int"))
+    shorter = shorter.withColumn("size", size).filter((F.col("size") == 0) | ((F.col("size") > 0) & (last != "") & (F.col("a") >= min_count)))
+    # one condition, so that no part of it moves below the count and both uses share its exchange
+    whole = windows.filter(F.when(F.col("a") >= min_count, F.col(columns[-1]) != ""))
+    return shorter.select("lang", F.concat_ws(" ", *columns[:-1]).alias("phrase"), "size", "a").unionByName(
+        whole.select("lang", F.concat_ws(" ", *columns).alias("phrase"), F.lit(longest).alias("size"), "a"))
 
 
 def mine_phrases(docs: DataFrame, top: int = 2000, min_count: int = 100, longest: int = 5, lang_col: str = "lang",
