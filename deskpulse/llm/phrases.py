@@ -7,11 +7,12 @@ prefixes.  As every phrase is a prefix of the windows at its own places, this
 gives the count of all phrases of every length, and those of each language's
 words.
 
-A window is also padded where a pair of words begins that is too rare to be
-part of any candidate, and windows of rare words count as empty ones.  The
-first scan counts words and pairs by their hash and marks the frequent ones in
-a bitmap of ``BITMAP`` bits, at any size of the corpus.  Rare ones that share a
-bit with them only leave some windows longer than need be, so counts stay exact.
+A window is also padded where it can't be part of a candidate any more, and
+windows of rare words count as empty ones.  To know this, scans before count runs
+of ever more words by their hash, each only where its shorter parts are frequent,
+and mark the frequent ones in a bitmap of ``BITMAP`` bits, at any size of the
+corpus.  Rare ones that share a bit with them only leave some windows longer than
+need be, so counts stay exact.
 
 Texts are lower-cased (A-Z) and cut into pieces at ``.,;:!?`` and line breaks;
 words are what spaces and tabs separate.  Null texts are empty, and texts
@@ -39,6 +40,7 @@ BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 SEPARATOR = BREAK.copy()
 SEPARATOR[[0x20, 0x09]] = True
 BITMAP = 1 << 26
+SHIFT = np.uint64(65 - BITMAP.bit_length())  # leaves a hash's place in the bitmap
 BLOCK_BYTES = 2 << 20
 HELD_HASHES = 4 << 20
 
@@ -49,12 +51,24 @@ class Words:
 
     texts: np.ndarray  # row of the text that each word is in
     hashes: np.ndarray
-    single: np.ndarray  # hash of each word with its language
-    pairs: np.ndarray  # the same with the next word
+    salt: np.ndarray  # hash of each word's language
     joined: np.ndarray  # whether the next word is in the same piece
     letters: np.ndarray
     first: np.ndarray
 
+    def runs(self, size: int) -> np.ndarray:
+        """A hash of the language and the next ``size`` words from each word on; runs may cross pieces."""
+        count = max(len(self.hashes) - size + 1, 0)
+        return tx.mix(tx.hash_ngrams(self.hashes, size) ^ self.salt[:count] ^ np.uint64(size))
+
+    def frequent(self, bitmap: np.ndarray, longest: int) -> list[np.ndarray]:
+        """For runs of 1 to ``longest`` words: where one begins that lies in one piece and is marked with all of its parts."""
+        found = [_marked(bitmap, self.runs(1) >> SHIFT)]
+        for size in range(2, longest + 1):
+            parts = found[-1][:-1] & found[-1][1:]
+            found.append(parts & _marked(bitmap, self.runs(size) >> SHIFT) & (self.joined if size == 2 else True))
+        return found
+
     def strings(self) -> pa.StringArray:
         offsets = np.append(self.first, len(self.letters)).astype(np.int32)
         return pa.StringArray.from_buffers(len(self.first), pa.py_buffer(offsets), pa.py_buffer(self.letters))
@@ -73,13 +87,16 @@ def _words(batch: pa.RecordBatch) -> Iterator[Words]:
         hashes = tx.hash_words(letters, first)
         piece = np.cumsum(BREAK[data])[starts]
         joined = (rows[1:] == rows[:-1]) & (piece[1:] == piece[:-1])
-        own = salt[low + rows]
-        pairs = tx.mix(tx.hash_ngrams(hashes, 2) ^ own[:-1])
-        yield Words(low + rows, hashes, tx.mix(hashes ^ own), pairs, joined, letters, first)
+        yield Words(low + rows, hashes, salt[low + rows], joined, letters, first)
+
+
+def _marked(bitmap: np.ndarray, bit: np.ndarray) -> np.ndarray:
+    return bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [np.empty(0, np.uint64)], 0
+def _counted(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray | None, size: int) -> Iterator[pa.RecordBatch]:
+    """Numbers of runs of ``size`` words whose parts are marked; without a bitmap, of all words and pairs."""
+    held, count = [np.empty(0, np.uint64)], 0
 
     def told() -> pa.RecordBatch:
         found, counts = np.unique(np.concatenate(held), return_counts=True)
@@ -87,28 +104,33 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for words in _words(batch):
-            held += words.single, words.pairs[words.joined]
-            size += len(held[-1]) + len(held[-2])
-            if size > HELD_HASHES:
+            if bitmap is None:
+                new = [words.runs(1), words.runs(2)[words.joined]]
+            else:
+                parts = words.frequent(bitmap, size - 1)[-1]
+                new = [words.runs(size)[parts[:-1] & parts[1:]]]
+            held += new
+            count += sum(map(len, new))
+            if count > HELD_HASHES:
                 yield told()
-                held, size = [], 0
+                held, count = [], 0
     if held:
         yield told()
 
 
-def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes >> np.uint64(65 - BITMAP.bit_length())
-    return bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
-
-
-def mark_frequent(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bitmap that has every word and pair with ``min_count`` or more occurrences in one language."""
-    hashes = texts.mapInArrow(_counted, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("hash", 65 - BITMAP.bit_length())
-    marks = (hashes.filter(F.col("n") >= min_count).select((bit / 64).cast("int").alias("word"), (bit % 64).cast("int").alias("bit"))
-             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow())
-    bitmap = np.zeros(BITMAP // 64, np.uint64)
-    bitmap[marks["word"].to_numpy()] = marks["bits"].to_numpy().view(np.uint64)
+def mark_frequent(texts: DataFrame, min_count: int, longest: int) -> np.ndarray:
+    """A bitmap that has every run of up to ``longest`` words with ``min_count`` or more occurrences in one language."""
+    bitmap = None
+    for size in range(2, max(longest, 2) + 1):
+        counts = texts.mapInArrow(lambda b, known=bitmap, size=size: _counted(b, known, size), "hash bigint, n bigint")
+        bit = F.shiftrightunsigned("hash", int(SHIFT))
+        marks = (counts.groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+                 .select((bit / 64).cast("int").alias("word"), (bit % 64).cast("int").alias("bit"))
+                 .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow())
+        bitmap = np.zeros(BITMAP // 64, np.uint64) if bitmap is None else bitmap.copy()
+        bitmap[marks["word"].to_numpy()] |= marks["bits"].to_numpy().view(np.uint64)
+        if not marks.num_rows:
+            break
     return bitmap
 
 
@@ -116,14 +138,14 @@ def _counted_windows(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, long
     """Every different window of a block of texts with its number."""
     for batch in batches:
         for words in _words(batch):
-            joined = np.append(words.joined & _marked(bitmap, words.pairs), np.zeros(longest, bool))
-            count, frequent = len(words.hashes), _marked(bitmap, words.single)
+            count, levels = len(words.hashes), words.frequent(bitmap, longest)
+            frequent = levels[0]
             padded = np.append(words.hashes, np.zeros(longest, np.uint64))
             langs = batch["lang"].take(pa.array(words.texts)).dictionary_encode()
             size, open_, window = frequent.astype(np.int64), frequent, langs.indices.to_numpy().astype(np.uint64)
             window = tx.mix(window + np.uint64(1)) ^ np.where(frequent, words.hashes, np.uint64(0))
             for k in range(1, longest):
-                open_ = open_ & joined[k - 1:k - 1 + count]
+                open_ = open_ & np.append(levels[k], np.zeros(count - len(levels[k]), bool))
                 size += open_
                 window = tx.mix(window) + np.where(open_, padded[k:k + count], np.uint64(0))
             _, place, counts = np.unique(window, return_index=True, return_counts=True)
@@ -136,7 +158,7 @@ def _counted_windows(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, long
 
 def count_phrases(texts: DataFrame, min_count: int, longest: int) -> DataFrame:
     """(lang, phrase, size, a) of all phrases with ``min_count`` or more occurrences; size 0 counts a language's words."""
-    bitmap = mark_frequent(texts, min_count)
+    bitmap = mark_frequent(texts, min_count, longest)
     columns = [f"w{k}" for k in range(longest)]
     windows = texts.mapInArrow(lambda b: _counted_windows(b, bitmap, longest),
                                f"lang string, {', '.join(f'{c} string' for c in columns)}, n bigint")
