@@ -37,10 +37,10 @@ def join_hot_keys(rows: DataFrame, table: DataFrame, key: str, count: str, hot_r
     return others.unionByName(rows.join(hot, key))
 
 
-def _to_minimum(pairs: DataFrame, hot_rows: int) -> DataFrame:
-    """Link every neighbour ``b`` of ``a`` to the smallest node among ``a`` and its neighbours."""
+def _to_minimum(pairs: DataFrame, rows: int, hot_rows: int) -> DataFrame:
+    """Link every neighbour ``b`` of ``a`` to the smallest node among ``a`` and its neighbours; ``rows`` bounds the pairs."""
     least = pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count("*").alias("n"))
-    return join_hot_keys(pairs, least, "a", "n", hot_rows)
+    return join_hot_keys(pairs, least, "a", "n", hot_rows) if rows > hot_rows else pairs.join(least.drop("n"), "a")
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b", hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -53,14 +53,14 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b", hot_rows:
     edges = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"),
                          (F.col(a).isNotNull() & F.col(b).isNotNull()).alias("whole"))
     edges = checkpointed(edges.filter("whole and a != b").select("a", "b").distinct())
-    state = None
+    state, count = None, edges.count()
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_minimum(both, hot_rows).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        small = _to_minimum(large, hot_rows)
+        large = _to_minimum(both, 2 * count, hot_rows).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        small = _to_minimum(large, 2 * count, hot_rows)
         edges = checkpointed(small.select(F.col("b").alias("a"), F.col("m").alias("b"))
                              .unionByName(small.select("a", F.col("m").alias("b"))).filter("a != b").distinct())
         new = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if new == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = new
+        state, count = new, new[0]
