@@ -99,6 +99,15 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, on any Hadoop file system; the target must not exist."""
+    old, fs = _fs_path(spark, source)
+    new, _ = _fs_path(spark, target)
+    fs.mkdirs(new.getParent())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a progress marker) on any Hadoop file system."""
     p, fs = _fs_path(spark, path)

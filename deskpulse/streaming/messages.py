@@ -7,39 +7,37 @@ a checkpoint folder, so a stopped job restarts at the next unprocessed file
 and its sink never sees a batch twice.
 
 * Landing is a stateless projection into a Parquet file sink (exactly once).
-* First-copy cleaning and reply pairing are custom stateful operators
-  (``applyInPandasWithState``).  Spark's own streaming ``dropDuplicates``
-  keeps whichever copy a micro-batch meets first, but the log's rule is
-  "smallest seq wins, then drop textless messages", and a textless first
-  copy must keep a later copy with text out; so the state remembers each
-  id's first copy, not just that the id was seen.
-* Pairing keys a customer message by its own id and a brand reply by the id
-  it answers, so both sides of a pair meet in one group whichever lands
-  first; unmatched sides wait in the group's state and each pair is emitted
-  once.
-* Hourly issue counts are a native streaming aggregation whose changed rows
+* First-copy cleaning anti-joins each batch with the ids stored by earlier
+  ones.  Spark's own streaming ``dropDuplicates`` keeps whichever copy a
+  micro-batch meets first, but the log's rule is "smallest seq wins, then
+  drop textless messages", and a textless first copy must keep a later copy
+  with text out.
+* Pairing is a stream-stream join of the cleaned table with itself: unmatched
+  sides wait in Spark's join state, so each pair is emitted once, whichever
+  side lands first.
+* Hourly issue counts are a streaming aggregation whose changed rows
   are merged into a stored table after every batch.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from deskpulse.functions.rules import high_priority
 from deskpulse.functions.timefmt import parse_created_at
+from deskpulse.operators.cleaning import customer_messages, first_deliveries, support_messages
 from deskpulse.operators.sentiment import tag_messages
-from deskpulse.sources.files import list_names
+from deskpulse.policy import DEFAULT_POLICY, Policy
+from deskpulse.sources.files import list_names, move
 from deskpulse.sources.tables import MESSAGE_SCHEMA
 
 FIRST_COPY_COLUMNS = ["seq", "tweet_id", "author_id", "inbound", "text", "in_response_to_tweet_id"]
 LANDED_STREAM_COLUMNS = ["seq", "tweet_id", "author_id", "inbound", "created_at", "text", "created_ts"]
-STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType())])
+PAIR_SIDE_COLUMNS = ["tweet_id", "author_id", "text"]
 
 
 def message_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -78,115 +76,62 @@ def land_messages(stream: DataFrame, out: str, checkpoint: str) -> None:
 
 # -- first copies -------------------------------------------------------------
 
-def _first_copy_groups(schema: T.StructType):
-    names = schema.names
+def add_first_copies(table: str):
+    """A foreachBatch function that adds the first copies of unseen ids to ``table``.
 
-    def first(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(pdfs), ignore_index=True)
-        if state.exists:
-            return
-        row = batch.loc[batch["seq"].idxmin()]
-        state.update((json.dumps({"seq": int(row["seq"])}),))
-        if row["text"] is not None and not pd.isna(row["text"]):
-            yield pd.DataFrame([row[names].to_dict()])[names]
-
-    return first
+    Rows with text go to ``table/batch=<n>``; ids whose first copy has none are
+    kept beside them in a hidden folder.  Both are written aside and moved into
+    place, the visible rows last.  A batch that is in place is not written again,
+    so a restart adds nothing twice and readers never see half a batch.
+    """
+    textless = f"{table}/_textless"
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark, name = batch.sparkSession, f"batch={batch_id}"
+        if name in list_names(spark, table):
+            return
+        aside = f"{table}/_aside/{uuid.uuid4().hex}"
+        firsts = first_deliveries(batch)
+        for folder in (table, textless):
+            earlier = [n for n in list_names(spark, folder) if n.startswith("batch=") and n != name]
+            if earlier:
+                firsts = firsts.join(spark.read.parquet(*[f"{folder}/{n}" for n in earlier]).select("tweet_id"), "tweet_id", "left_anti")
+        firsts.select(*batch.columns, F.col("text").isNull().alias("textless")).write.partitionBy("textless").parquet(aside)
+        for flag, folder in (("true", textless), ("false", table)):
+            if f"textless={flag}" in list_names(spark, aside) and name not in list_names(spark, folder):
+                move(spark, f"{aside}/textless={flag}", f"{folder}/{name}")
 
-def first_copies(stream: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Each id's smallest-seq copy, once, and only when that copy has text."""
-    cols = columns or FIRST_COPY_COLUMNS
-    schema = T.StructType([stream.schema[c] for c in cols])
-    return stream.select(*cols).groupBy("tweet_id").applyInPandasWithState(
-        _first_copy_groups(schema), schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return add
 
 
 def clean_to(stream: DataFrame, out: str, checkpoint: str, columns: list[str] | None = None) -> None:
-    """First hop: write the first copies of the delivered stream to the cleaned table ``out``."""
-    run_available(first_copies(stream, columns).writeStream.format("parquet").option("path", out),
-                  checkpoint)
+    """Write each id's smallest-seq copy, if it has text, to the cleaned table ``out``."""
+    first = stream.select(*(columns or FIRST_COPY_COLUMNS))
+    run_available(first.writeStream.foreachBatch(add_first_copies(out)), checkpoint)
 
 
 def cleaned_stream(spark: SparkSession, table: str, columns: list[str] | None = None,
                    files_per_batch: int = 1) -> DataFrame:
-    """Second hop: the cleaned table, committed files only, as a stream."""
-    cols = columns or FIRST_COPY_COLUMNS
-    schema = T.StructType([MESSAGE_SCHEMA[c] for c in cols])
+    """The cleaned table as a stream for jobs that go on from it."""
+    schema = T.StructType([MESSAGE_SCHEMA[c] for c in columns or FIRST_COPY_COLUMNS])
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(table))
+            .option("recursiveFileLookup", True).parquet(table))
 
 
 # -- pairing ------------------------------------------------------------------
 
-def _pair_groups(customer_cols: list[str], reply_cols: list[str], out_schema: T.StructType):
-    """The per-group pairing function; self-contained so it pickles by value."""
-    names = out_schema.names
-
-    def _payload(row, cols):
-        out = {}
-        for c in cols:
-            v = row[c]
-            out[c] = None if v is None or (not isinstance(v, str) and pd.isna(v)) else (
-                v.item() if hasattr(v, "item") else v)
-        return out
-
-    def pair(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        st = json.loads(state.get[0]) if state.exists else {"c": None, "r": {}}
-        for pdf in pdfs:
-            for row in pdf.to_dict("records"):
-                seq = int(row["seq"])
-                has_text = row["text"] is not None and not pd.isna(row["text"])
-                if row["_side"] == "c":
-                    if st["c"] is None or seq < st["c"]["seq"]:
-                        st["c"] = {"seq": seq, "ok": has_text,
-                                   "p": _payload(row, customer_cols) if has_text else None}
-                else:
-                    rid = str(int(row["tweet_id"]))
-                    old = st["r"].get(rid)
-                    if old is None or (seq < old["seq"] and not old["sent"]):
-                        st["r"][rid] = {"seq": seq, "ok": has_text, "sent": False,
-                                        "p": _payload(row, reply_cols) if has_text else None}
-        out = []
-        c = st["c"]
-        if c is not None and c["ok"]:
-            for r in st["r"].values():
-                if r["ok"] and not r["sent"]:
-                    rec = {f"{k}_customer": v for k, v in c["p"].items()}
-                    rec.update({f"{k}_support": v for k, v in r["p"].items()})
-                    out.append(rec)
-                    r["sent"], r["p"] = True, None
-        state.update((json.dumps(st),))
-        if out:
-            yield pd.DataFrame(out)[names]
-
-    return pair
-
-
-def pair_stream(stream: DataFrame, customer_extra: list[str] | None = None) -> DataFrame:
+def pair_stream(stream: DataFrame, customers: DataFrame | None = None, extra_columns=()) -> DataFrame:
     """Customer message x direct brand reply pairs of a cleaned stream, each once.
 
-    Feed it the cleaned table (see :func:`clean_to`) read as a stream:
-    cleaning is global per id, so it must run before rows are split into
-    customer and reply sides, and Spark allows one such operator per query.
-
-    ``customer_extra`` names further columns of customer rows (such as tags)
-    carried into the pair with a ``_customer`` suffix.
+    ``customers`` may be the customer side already tagged or filtered, so that
+    only messages which can matter wait in the join; its ``extra_columns`` are
+    carried after the pair.
     """
-    extra = list(customer_extra or [])
-    base = ["tweet_id", "author_id", "text"]
-    customer_cols, reply_cols = base + extra, base
-    sides = stream.where(F.col("inbound").isNotNull()).withColumn(
-        "_side", F.when(F.col("inbound"), F.lit("c")).otherwise(F.lit("r"))).withColumn(
-        "_pair", F.when(F.col("inbound"), F.col("tweet_id")).otherwise(F.col("in_response_to_tweet_id")))
-    sides = sides.where(F.col("_pair").isNotNull())
-    cols = sorted(set(["seq", "_side", "_pair"] + customer_cols + reply_cols),
-                  key=(["seq", "_side", "_pair"] + customer_cols + reply_cols).index)
-    fields = ([T.StructField(f"{c}_customer", stream.schema[c].dataType) for c in customer_cols]
-              + [T.StructField(f"{c}_support", stream.schema[c].dataType) for c in reply_cols])
-    out_schema = T.StructType(fields)
-    return sides.select(*cols).groupBy("_pair").applyInPandasWithState(
-        _pair_groups(customer_cols, reply_cols, out_schema), out_schema, STATE_SCHEMA,
-        "append", GroupStateTimeout.NoTimeout)
+    asked = customer_messages(stream) if customers is None else customers
+    asked = asked.select(*[F.col(c).alias(f"{c}_customer") for c in PAIR_SIDE_COLUMNS], *extra_columns)
+    replies = support_messages(stream).dropna(subset=["in_response_to_tweet_id"]).select(
+        *[F.col(c).alias(f"{c}_support") for c in PAIR_SIDE_COLUMNS], "in_response_to_tweet_id")
+    return asked.join(replies, F.col("tweet_id_customer") == F.col("in_response_to_tweet_id")).drop("in_response_to_tweet_id")
 
 
 PAIR_STREAM_COLUMNS = ["tweet_id_customer", "tweet_id_support", "author_id_customer",
@@ -197,20 +142,14 @@ def pairs(stream: DataFrame) -> DataFrame:
     return pair_stream(stream).select(*PAIR_STREAM_COLUMNS)
 
 
-CRITICAL_ISSUES = ("refund", "delivery issue")
-
-
-def high_priority_alerts(stream: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Open pairs whose customer message is a negative refund or delivery complaint."""
-    tagged = tag_messages(stream, lexicon)
-    extra = ["customer_sentiment", "sentiment_label", "nature_of_support_request", "resolved"]
-    p = pair_stream(tagged, extra)
-    hot = p.where(~F.col("resolved_customer")
-                  & F.col("nature_of_support_request_customer").isin(*CRITICAL_ISSUES)
-                  & (F.col("sentiment_label_customer") == F.lit("negative")))
-    return hot.select("tweet_id_customer", "tweet_id_support", "author_id_customer",
-                      F.col("nature_of_support_request_customer").alias("issue"),
-                      F.col("customer_sentiment_customer").alias("customer_sentiment"))
+def high_priority_alerts(stream: DataFrame, lexicon: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Open pairs whose customer message is a negative one about a critical issue."""
+    tagged = tag_messages(customer_messages(stream), lexicon, policy=policy)
+    hot = tagged.where(~F.col("resolved") & high_priority("nature_of_support_request", "sentiment_label", policy))
+    extra = ["nature_of_support_request", "customer_sentiment"]
+    return pair_stream(stream, hot, extra).select(
+        "tweet_id_customer", "tweet_id_support", "author_id_customer", F.col("nature_of_support_request").alias("issue"),
+        "customer_sentiment")
 
 
 # -- hourly counts -------------------------------------------------------------

@@ -59,6 +59,22 @@ def test_cleaning_and_pairing_streams_keep_first_copies_and_pair_late_sides(spar
     assert got == [(7, 8), (7, 22), (20, 21)]
 
 
+def test_a_batch_that_runs_again_adds_nothing(spark, tmp_path):
+    table = str(tmp_path / "cleaned")
+    add = sm.add_first_copies(table)
+    batches = [spark.createDataFrame(rows, MESSAGE_SCHEMA).select(*sm.FIRST_COPY_COLUMNS) for rows in (FIRST, SECOND)]
+    for batch, number in ((0, 0), (0, 0), (1, 1), (0, 0), (1, 1)):
+        add(batches[batch], number)
+    assert sorted(r["seq"] for r in spark.read.parquet(table).collect()) == [2, 3, 4, 5, 7, 9]
+
+
+def test_stream_plans_run_without_python(spark, tmp_path):
+    _deliver(spark, FIRST, str(tmp_path), "d1", 1_600_000_000)
+    lexicon = Tables(spark, data_dir("sf0.001")).lexicon
+    alerts = sm.high_priority_alerts(sm.cleaned_stream(spark, str(tmp_path)), lexicon)
+    assert "Python" not in alerts._jdf.queryExecution().analyzed().toString()
+
+
 def test_landing_stream_lands_each_row_once_across_restarts(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     os.makedirs(inbox)
@@ -80,8 +96,9 @@ def test_hourly_counts_merge_batches_into_the_batch_count(spark, tmp_path):
     cols = ["seq", "tweet_id", "author_id", "inbound", "created_at", "text"]
 
     def run():
-        first = sm.first_copies(sm.message_stream(spark, inbox), cols)
-        sm.run_available(sm.hourly_issue_counts(first, lexicon).writeStream.outputMode("update")
+        cleaned = str(tmp_path / "cleaned")
+        sm.clean_to(sm.message_stream(spark, inbox), cleaned, str(tmp_path / "ck-clean"), cols)
+        sm.run_available(sm.hourly_issue_counts(sm.cleaned_stream(spark, cleaned, cols), lexicon).writeStream.outputMode("update")
                          .foreachBatch(sm.merge_counts(spark, str(tmp_path / "counts"))),
                          str(tmp_path / "ck"))
 
