@@ -41,6 +41,35 @@ def customer_reopen_rate(messages: DataFrame, within_seconds: int = 7 * 86_400)
     return counts.withColumn("reopen_rate", F.col("reopened") / F.col("customers"))
 
 
+def addressed_brands(customers: DataFrame, replies: DataFrame) -> DataFrame:
+    """(tweet_id, brand): the first brand account that each message addresses, for those that address one."""
+    brands = replies.select(F.col("author_id").alias("brand")).distinct()
+    handles = customers.select("tweet_id", F.posexplode(F.regexp_extract_all("text", F.lit(HANDLE), F.lit(1))).alias("place", "brand"))
+    return handles.join(brands, "brand").groupBy("tweet_id").agg(F.min_by("brand", "place").alias("brand"))
+
+
+def issue_spikes(messages: DataFrame, cut, hours: int = 168, least: int = 5, factor: int = 3) -> DataFrame:
+    """Per brand, issue and hour: customer messages, how many were to be expected, and whether that is a spike.
+
+    Expected is the mean of the ``hours`` before, empty ones included; hours
+    without so long a past are left out.  A spike has ``least`` or more
+    messages and over ``factor`` times the expected ones.  ``cut`` stores the
+    hourly counts, which are read twice.
+    """
+    cleaned = clean_messages(messages).withColumn("at", F.unix_seconds(parse_created_at("created_at"))).dropna(subset=["at"])
+    customers = customer_messages(cleaned)
+    issues = customers.select("tweet_id", issue_type("text").alias("issue"), F.expr("at div 3600").alias("hour"))
+    counts = cut(issues.join(addressed_brands(customers, support_messages(cleaned)), "tweet_id")
+                 .groupBy("brand", "issue", "hour").agg(F.count("*").alias("messages")))
+    first = counts.agg(F.min("hour")).first()[0]
+    past = Window.partitionBy("brand", "issue").orderBy("hour").rangeBetween(-hours, -1)
+    known = counts.withColumn("past", F.coalesce(F.sum("messages").over(past), F.lit(0)))
+    spike = (F.col("messages") >= least) & (F.col("messages") * hours > F.col("past") * factor)
+    return known.filter(F.col("hour") >= F.lit(first) + hours).select(
+        "brand", "issue", F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "messages",
+        (F.col("past") / hours).alias("expected"), spike.alias("spike"))
+
+
 def brand_backlog_daily(messages: DataFrame) -> DataFrame:
     """Per brand and day: customer messages without a reply at the end of the day.
 
@@ -51,9 +80,7 @@ def brand_backlog_daily(messages: DataFrame) -> DataFrame:
     """
     cleaned = clean_messages(messages).withColumn("day", F.to_date(parse_created_at("created_at"))).dropna(subset=["day"])
     waiting, replies = customer_messages(cleaned), support_messages(cleaned)
-    brands = replies.select(F.col("author_id").alias("brand")).distinct()
-    handles = waiting.select("tweet_id", F.posexplode(F.regexp_extract_all("text", F.lit(HANDLE), F.lit(1))).alias("place", "brand"))
-    addressed = handles.join(brands, "brand").groupBy("tweet_id").agg(F.min_by("brand", "place").alias("brand"))
+    addressed = addressed_brands(waiting, replies)
     first = replies.groupBy(F.col("in_response_to_tweet_id").alias("tweet_id")).agg(F.min("day").alias("reply_day"))
     waiting = (waiting.select("tweet_id", "day", (~is_resolved("text")).cast("bigint").alias("open"))
                .join(addressed, "tweet_id", "left").join(first, "tweet_id", "left")

@@ -11,7 +11,7 @@ same as the plain window for any bucket length.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
@@ -67,3 +67,19 @@ def running_count(df: DataFrame, key: str, ts: str, tiebreak: str, flag: str, ou
     return (b.join(before, [key, "_bucket"])
             .withColumn(out, (F.col("_before") + F.col("_inner")).cast("bigint"))
             .drop("_bucket", "_f", "_inner", "_before"))
+
+
+def nth_latest(df: DataFrame, at: str, ties: list[str], n: int) -> Row:
+    """(at, *ties) of the n-th row from the end in that order; ``at`` is in whole seconds.
+
+    Rows are counted by day and then by second, so only those of one second are
+    sorted.  There must be ``n`` rows.
+    """
+    for unit in (DAY_SECONDS, 1):
+        counts = df.groupBy(F.floor(F.col(at) / unit).alias("span")).count().orderBy(F.desc("span")).collect()
+        for span, count in counts:
+            if n <= count:
+                break
+            n -= count
+        df = df.filter(F.col(at).between(span * unit, span * unit + unit - 1))
+    return df.select(at, *ties).orderBy(*[F.desc(c) for c in ties]).offset(n - 1).first()

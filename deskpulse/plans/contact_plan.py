@@ -30,10 +30,10 @@ CONTACT_SCHEMA = ("customer_id string, tweet_id_customer bigint, tweet_id_suppor
 
 
 def landed_open_pairs(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Open pairs with their decisions and ``landed``, the UTC day on which the later message of the pair arrived."""
+    """Open pairs with their decisions, ``ready_at``, when the later message of the pair arrived, and ``landed``, its UTC day."""
     cleaned = clean_messages(messages).withColumn("arrived_support", F.col("arrived_at")).withColumnRenamed("arrived_at", "arrived_customer")
     tagged = pair_replies(cleaned, tag_messages(customer_messages(cleaned), lexicon), [*TAG_COLUMNS, "arrived_customer"], ["arrived_support"])
-    return decide_open_pairs(tagged).withColumn("landed", F.to_date(F.greatest("arrived_customer", "arrived_support")))
+    return decide_open_pairs(tagged).withColumn("ready_at", F.greatest("arrived_customer", "arrived_support")).withColumn("landed", F.to_date("ready_at"))
 
 
 def stored_contacts(spark: SparkSession, folder: str) -> DataFrame:

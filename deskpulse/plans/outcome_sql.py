@@ -6,7 +6,7 @@ the Spark jobs do in spans and folds.
 """
 
 from deskpulse.plans.conversation_sql import THREADS
-from deskpulse.plans.reference_sql import PARSE, TAGGED
+from deskpulse.plans.reference_sql import PARSE, SCORED, TAGGED
 
 PREDICTED_STATUS_OUTCOMES_SQL = "WITH " + TAGGED + r""",
 pairs AS (
@@ -85,3 +85,52 @@ SELECT brand, agent, count(*) AS replies, count(DISTINCT author_id_customer) AS
        count(*) FILTER (WHERE better) AS improved
 FROM reacted GROUP BY brand, agent
 """
+
+ISSUE_SPIKES_SQL = "WITH " + SCORED + r""",
+timed AS (SELECT *, """ + PARSE.format(c="created_at") + r""" AS sent FROM tagged_customers),
+brands AS (SELECT DISTINCT author_id AS brand FROM replies WHERE """ + PARSE.format(c="created_at") + r""" IS NOT NULL),
+handles AS (
+  SELECT tweet_id, unnest(found) AS brand, generate_subscripts(found, 1) AS place
+  FROM (SELECT tweet_id, regexp_extract_all(text, '@([A-Za-z0-9_]+)', 1) AS found FROM timed WHERE sent IS NOT NULL)
+),
+owned AS (SELECT tweet_id, arg_min(brand, place) AS brand FROM handles JOIN brands USING (brand) GROUP BY tweet_id),
+counts AS (
+  SELECT brand, nature_of_support_request AS issue, date_trunc('hour', sent) AS hour, count(*) AS messages
+  FROM timed JOIN owned USING (tweet_id) GROUP BY ALL
+),
+spans AS (
+  SELECT c.*, coalesce(sum(p.messages), 0) / 168 AS expected
+  FROM counts c LEFT JOIN counts p ON p.brand = c.brand AND p.issue = c.issue AND p.hour < c.hour AND p.hour >= c.hour - INTERVAL 168 HOUR
+  WHERE c.hour >= (SELECT min(hour) FROM counts) + INTERVAL 168 HOUR GROUP BY ALL
+)
+SELECT *, messages >= 5 AND messages > 3 * expected AS spike FROM spans
+"""
+
+CUSTOMER_STATE_HISTORY_SQL = "WITH " + SCORED + r""",
+said AS (
+  SELECT author_id, """ + PARSE.format(c="created_at") + r""" AS sent, nature_of_support_request AS issue, sentiment_label, resolved
+  FROM tagged_customers WHERE """ + PARSE.format(c="created_at") + r""" IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY author_id, sent ORDER BY tweet_id DESC) = 1
+),
+changes AS (
+  SELECT * FROM said
+  QUALIFY (issue, sentiment_label, resolved) IS DISTINCT FROM lag((issue, sentiment_label, resolved)) OVER (PARTITION BY author_id ORDER BY sent)
+)
+SELECT author_id, sent AS valid_from, lead(sent) OVER (PARTITION BY author_id ORDER BY sent) AS valid_to, issue, sentiment_label, resolved
+FROM changes
+"""
+
+# Held-out pairs with what became of them; the probability comes from the fitted model.
+HELD_OUT_RESOLUTIONS_SQL = "WITH " + TAGGED + r""",
+said AS (SELECT *, """ + PARSE.format(c="created_at") + r""" AS sent FROM tagged_customers),
+pairs AS (
+  SELECT *, """ + PARSE.format(c="created_at_support") + r""" AS sent FROM decided2
+  WHERE """ + PARSE.format(c="created_at_support") + r""" <= (SELECT max(""" + PARSE.format(c="created_at") + r""") FROM cleaned) - INTERVAL 7 DAY
+),
+nexts AS (
+  SELECT p.tweet_id_customer, p.tweet_id_support, p.sent, arg_min(m.resolved AND m.sent <= p.sent + INTERVAL 7 DAY, (m.sent, m.tweet_id)) AS resolved
+  FROM pairs p LEFT JOIN said m ON m.author_id = p.author_id_customer AND m.sent > p.sent GROUP BY ALL
+)
+SELECT tweet_id_customer, tweet_id_support, coalesce(resolved, false) AS resolved_next FROM nexts
+QUALIFY row_number() OVER (ORDER BY sent DESC, tweet_id_support DESC, tweet_id_customer DESC) <= ceil((SELECT count(*) FROM nexts) / 5)
+"""

@@ -150,3 +150,9 @@ def predict_personality(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     pm, _ = pj.run_personality_job(spark, t.posts, t.stop_words, t.folder("personality"))
     return pj.predict_posts(load_model(pm.model_path), t.posts)
+
+
+def cross_validate_personality(spark: SparkSession, root: str) -> DataFrame:
+    """Every post of a frequent type predicted by a model that never saw its text; the report is written."""
+    t = Tables(spark, root)
+    return pj.cross_validate(spark, t.posts, t.stop_words, t.folder("personality_folds"))

@@ -31,6 +31,12 @@ def brand_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
     return followups.brand_backlog_daily(Tables(spark, root).messages)
 
 
+def issue_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in which a brand gets far more messages about one issue than in the week before: likely outages."""
+    t = Tables(spark, root)
+    return followups.issue_spikes(t.messages, t.cut)
+
+
 def issue_sentiment_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pairs per issue type and sentiment label, with unresolved pairs and customers."""
     t = Tables(spark, root)

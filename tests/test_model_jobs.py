@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter
 
 import pandas as pd
 import pytest
 
-from comparison import data_dir
+from comparison import assert_same_rows, data_dir, duck
 from deskpulse.functions import rules
 from deskpulse.operators import sampling as smp
 from deskpulse.operators.actions import ACTION_COLUMNS, MODEL_RESULT_COLUMNS
 from deskpulse.operators.features import model_input
 from deskpulse.operators.models import TrainingError, load_model
-from deskpulse.plans import model_job, personality_job
+from deskpulse.plans import model_job, personality_job, resolution_job
 from deskpulse.plans.common import REPORT_AS_OF, Tables
+from deskpulse.plans.outcome_queries import predict_resolution
+from deskpulse.plans.outcome_sql import HELD_OUT_RESOLUTIONS_SQL
 from deskpulse.sources.files import read_csv, read_json
+from deskpulse.sources.tables import MESSAGE_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +114,47 @@ def test_personality_job(spark, tmp_path):
     assert len(scored) == sum(usable.values()) and set(scored.predicted_mbti) <= set(kept) and scored.confidence.between(0, 1).all()
     with pytest.raises(TrainingError, match="at least two"):
         personality_job.run_personality_job(spark, t.posts, t.stop_words, str(tmp_path / "none"))
+
+
+def test_cross_validation_keeps_copies_together(spark, tmp_path):
+    words = {"intj": "orbit prism", "infp": "meadow velvet", "estp": "engine gravel"}  # made-up posts
+    rows = [(100 * k + i, f"{own} {own.split()[i % 2]} item {'abcdefghij'[i % 10] * 3}", mbti) for k, (mbti, own) in enumerate(words.items()) for i in range(40)]
+    rows += [(900 + i, rows[i][1], "infp") for i in range(3)]  # the same text under another type
+    posts = spark.createDataFrame(rows, "post_id bigint, body string, mbti string")
+    stop_words = spark.createDataFrame([("the",)], "word string")
+    run = {k: personality_job.cross_validate(spark, posts, stop_words, str(tmp_path / k), more_than=20, n=40, max_iter=20).toPandas() for k in "ab"}
+    got = run["a"].set_index("post_id")
+    assert sorted(got.index) == sorted(r[0] for r in rows) and got.fold.between(0, 4).all()
+    assert (got.mbti == got.predicted_mbti)[:900].mean() > 0.9
+    assert run["b"].set_index("post_id").sort_index().equals(got.sort_index())
+    by_text = got.join(pd.Series({r[0]: r[1] for r in rows}, name="body")).groupby("body")
+    assert (by_text.fold.nunique() == 1).all() and (by_text.predicted_mbti.nunique() == 1).all()
+    with pytest.raises(TrainingError, match="at least two"):
+        personality_job.cross_validate(spark, posts, stop_words, str(tmp_path / "none"), more_than=500)
+
+
+def test_resolution_follows_telling_words(spark, tmp_path):
+    start, rows = dt.datetime(2024, 1, 1), []
+
+    def say(author, inbound, at, text, answers=None):
+        rows.append((len(rows), len(rows), author, inbound, at.strftime("%a %b %d %H:%M:%S +0000 %Y"), text, None, answers, at))
+        return len(rows) - 1
+
+    for i in range(300):  # made-up chats: those about a kettle end well
+        at = start + dt.timedelta(hours=3 * i)
+        asked = say(str(i), True, at, f"my {'kettle' if i % 3 else 'toaster'} is broken, order {i}")
+        say("Brand", False, at + dt.timedelta(minutes=5), "we look into it", asked)
+        say(str(i), True, at + dt.timedelta(days=1 if i % 3 else 8), "thanks" if i % 2 or i % 3 else "still waiting")
+    t = Tables(spark, data_dir("sf0.001"))
+    folder = str(tmp_path / "job")
+    got = resolution_job.predict_resolution(spark, spark.createDataFrame(rows, MESSAGE_SCHEMA), t.lexicon, folder).toPandas()
+    assert len(got) > 40 and got.tweet_id_customer.min() > 3 * 200
+    assert (got.resolved_next == (got.tweet_id_customer // 3 % 3 > 0)).all()
+    assert got[got.resolved_next].probability.min() > 0.8 and got[~got.resolved_next].probability.max() < 0.2
+    assert load_model(f"{folder}/model")
+
+
+def test_held_out_pairs_match_their_sql(spark):
+    got = predict_resolution(spark, data_dir("sf0.01")).toPandas()
+    assert got.pop("probability").between(0, 1).all()
+    assert_same_rows(got, duck(HELD_OUT_RESOLUTIONS_SQL, data_dir("sf0.01")))

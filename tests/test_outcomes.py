@@ -11,12 +11,14 @@ from deskpulse.operators.outcomes import with_next_message
 from deskpulse.plans import contact_plan
 from deskpulse.plans import outcome_queries as Q
 from deskpulse.plans import outcome_sql as S
+from deskpulse.plans import report_queries as R
 
 CASES = [
     (Q.predicted_status_outcomes, S.PREDICTED_STATUS_OUTCOMES_SQL),
     (Q.daily_contact_plan, S.DAILY_CONTACT_PLAN_SQL),
     (Q.support_cases, S.SUPPORT_CASES_SQL),
     (Q.agent_scorecard, S.AGENT_SCORECARD_SQL),
+    (R.issue_spikes, S.ISSUE_SPIKES_SQL),
 ]
 
 
