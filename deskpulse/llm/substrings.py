@@ -23,7 +23,7 @@ their text is a repeat from end to end.
 
 Null and empty texts have no bytes.  Rows that repeat an id, and rows without
 one, count as one document with the greatest of their texts; a null id is the
-smallest.
+smallest.  A text may have up to 256 MiB; a longer one is an error.
 """
 
 from __future__ import annotations
@@ -57,6 +57,8 @@ def _anchor_hashes(data: np.ndarray) -> np.ndarray:
 
 def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int):
     """(row, anchor, first string, last string, hash): which strings share an anchor; places count from the row's start."""
+    if len(data) > 1 << int(_PLACE_BITS):
+        raise ValueError(f"a text of {len(data):,} bytes is longer than the {1 << int(_PLACE_BITS):,} that can be searched")
     strings = np.maximum(np.diff(offsets) - length + 1, 0)
     if not strings.any():
         return (np.empty(0, np.int64),) * 4 + (np.empty(0, np.uint64),)

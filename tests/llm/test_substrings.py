@@ -57,3 +57,9 @@ def test_odd_tables(spark):
     assert ss.without_repeats(docs.limit(0)).count() == 0
     twice = ss.without_repeats(docs.unionByName(docs)).collect()
     assert sorted(twice) == sorted(ss.without_repeats(docs).collect())
+
+
+def test_text_above_the_limit_is_an_error():
+    size = (1 << 28) + 1
+    with pytest.raises(ValueError, match="longer than"):
+        ss.find_anchors(np.zeros(size, np.uint8), np.array([0, size]), 100)
