@@ -123,3 +123,14 @@ def test_heavy_hitters_are_found_within_the_error_bound(spark):
     assert set(got) == {"a", "b"}
     assert abs(got["a"] - 40_000) <= 20 and abs(got["b"] - 260) <= 20
     assert approx_heavy_hitters(spark.range(0).select(key.alias("key")), "key").count() == 0
+
+
+def test_a_forest_gets_no_column_for_a_term_of_a_single_row(spark):
+    # made-up texts, each with a code of its own
+    rows = [(i, f"{'refund late' if i % 2 else 'thanks great'} code{i}", "ab"[i % 2]) for i in range(60)]
+    train = spark.createDataFrame(rows, "id int, text string, label string")
+    model = models.fit_text_classifier(train, "id", "text", "label", models.random_forest(5, 5, 1), ["a", "b"])
+    assert len(model.stages[1].vocabulary) == 64
+    assert model.stages[-2].numFeatures == 4
+    unseen = spark.createDataFrame([(1, "refund code999"), (2, "great code3")], "id int, text string")
+    assert {r["id"]: r["predicted"] for r in models.predict(model, unseen, ["id"]).collect()} == {1: "b", 2: "a"}
