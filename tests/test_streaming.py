@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from comparison import data_dir
 from deskpulse.plans.common import Tables
+from deskpulse.sources.files import list_names
 from deskpulse.sources.tables import MESSAGE_SCHEMA
 from deskpulse.streaming import messages as sm
 
@@ -44,8 +45,8 @@ def test_cleaning_and_pairing_streams_keep_first_copies_and_pair_late_sides(spar
     cleaned, pairs = str(tmp_path / "cleaned"), str(tmp_path / "pairs")
 
     def run():
-        sm.clean_to(sm.message_stream(spark, inbox), cleaned, str(tmp_path / "ck-clean"))
-        sm.run_available(sm.pairs(sm.cleaned_stream(spark, cleaned)).writeStream.format("parquet")
+        sm.clean_to(sm.message_stream(spark, inbox, files_per_batch=1), cleaned, str(tmp_path / "ck-clean"))
+        sm.run_available(sm.pairs(sm.cleaned_stream(spark, cleaned, files_per_batch=1)).writeStream.format("parquet")
                          .option("path", pairs), str(tmp_path / "ck-pairs"))
 
     _deliver(spark, FIRST, inbox, "d1", 1_600_000_000)
@@ -80,10 +81,10 @@ def test_landing_stream_lands_each_row_once_across_restarts(spark, tmp_path):
     os.makedirs(inbox)
     out, ck = str(tmp_path / "landed"), str(tmp_path / "ck")
     _deliver(spark, FIRST, inbox, "d1", 1_600_000_000)
-    sm.land_messages(sm.message_stream(spark, inbox), out, ck)
+    sm.land_messages(sm.message_stream(spark, inbox, files_per_batch=1), out, ck)
     _deliver(spark, SECOND, inbox, "d2", 1_600_000_100)
-    sm.land_messages(sm.message_stream(spark, inbox), out, ck)
-    sm.land_messages(sm.message_stream(spark, inbox), out, ck)
+    sm.land_messages(sm.message_stream(spark, inbox, files_per_batch=1), out, ck)
+    sm.land_messages(sm.message_stream(spark, inbox, files_per_batch=1), out, ck)
     landed = spark.read.parquet(out)
     assert sorted(r["seq"] for r in landed.collect()) == list(range(1, 10))
     assert landed.where(F.col("created_ts").isNull()).count() == 0
@@ -97,8 +98,8 @@ def test_hourly_counts_merge_batches_into_the_batch_count(spark, tmp_path):
 
     def run():
         cleaned = str(tmp_path / "cleaned")
-        sm.clean_to(sm.message_stream(spark, inbox), cleaned, str(tmp_path / "ck-clean"), cols)
-        sm.run_available(sm.hourly_issue_counts(sm.cleaned_stream(spark, cleaned, cols), lexicon).writeStream.outputMode("update")
+        sm.clean_to(sm.message_stream(spark, inbox, files_per_batch=1), cleaned, str(tmp_path / "ck-clean"), cols)
+        sm.run_available(sm.hourly_issue_counts(sm.cleaned_stream(spark, cleaned, cols, files_per_batch=1), lexicon).writeStream.outputMode("update")
                          .foreachBatch(sm.merge_counts(spark, str(tmp_path / "counts"))),
                          str(tmp_path / "ck"))
 
@@ -108,3 +109,11 @@ def test_hourly_counts_merge_batches_into_the_batch_count(spark, tmp_path):
     run()
     got = {(r["issue"], r["messages"]) for r in sm.latest_counts(spark, str(tmp_path / "counts")).collect()}
     assert got == {("refund", 1), ("delivery issue", 1)}
+
+
+def test_many_small_files_share_a_batch(spark, tmp_path):
+    rows = [(i, i, "c", True, "Tue Oct 31 22:10:47 +0000 2017", "hi", None, None, None) for i in range(8)]  # made-up messages
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(8, "seq").write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/inbox")
+    sm.clean_to(sm.message_stream(spark, f"{tmp_path}/inbox"), f"{tmp_path}/cleaned", f"{tmp_path}/ck")
+    assert spark.read.parquet(f"{tmp_path}/cleaned").count() == 8
+    assert [n for n in list_names(spark, f"{tmp_path}/cleaned") if n.startswith("batch=")] == ["batch=0"]
