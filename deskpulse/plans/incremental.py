@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from deskpulse.operators.cleaning import MESSAGE_COLUMNS, customer_messages, first_deliveries
 from deskpulse.operators.interactions import INTERACTION_COLUMNS, build_interactions, pair_replies
 from deskpulse.operators.sentiment import tag_messages
+from deskpulse.session import shared_root
 from deskpulse.sources.files import file_listing, list_names, read_text, write_text
 from deskpulse.sources.tables import MESSAGE_SCHEMA
 
@@ -100,6 +101,7 @@ def stored_interactions(spark: SparkSession, folder: str) -> DataFrame:
 
 STATE_COLUMNS = ["customer_id", "pairs", "open_pairs", "latest_issue", "latest_label",
                  "latest_resolved"]
+STATE_INPUT = ["author_id_customer", "seq_customer", "seq_support", "nature_of_support_request", "sentiment_label", "resolved"]
 
 
 def _batch_states(pairs: DataFrame) -> DataFrame:
@@ -166,12 +168,15 @@ def upsert_customer_states(spark: SparkSession, tagged: DataFrame, table: str,
                            batches: int = 4) -> DataFrame:
     """Merge the tagged pairs not merged yet in ``batches`` ordered batches; returns the case table.
 
-    Each version's largest order value is recorded once it is written.  The next
+    What the table needs of these pairs is stored first, so they are worked out
+    once and not again for every batch.  Each version's largest order value is recorded once it is written.  The next
     run goes on after it, and writes a version that a stopped run left again.
     """
     done = _listing(spark, f"{table}/_merged.json") or {"version": -1, "order": None}
     if done["order"] is not None:
         tagged = tagged.where(F.expr(PAIR_ORDER) > done["order"])
+    shared_root(spark)
+    tagged = tagged.select(*STATE_INPUT).checkpoint(eager=True)
     for i, b in enumerate(pair_batches(tagged, batches), done["version"] + 1):
         apply_state_batch(spark, b, table, i)
         last = b.agg(F.max(F.expr(PAIR_ORDER))).first()[0]

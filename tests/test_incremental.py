@@ -122,3 +122,19 @@ def test_stage_refresh_laws(spark, tmp_path):
     assert action == "full"
     fresh, _ = inc.refresh_stage_tables(spark, str(inbox), t.lexicon, str(tmp_path / "fresh"))
     assert_same_rows(_pdf(rebuilt), _pdf(fresh))
+
+
+def test_pairs_are_worked_out_once_for_all_batches(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(f"c{i % 3}", i, i + 1, "refund", "negative", i % 2 == 0) for i in range(12)]  # made-up pairs
+    pairs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted),
+                                  "author_id_customer string, seq_customer long, seq_support long, nature_of_support_request string, "
+                                  "sentiment_label string, resolved boolean")
+    states = inc.upsert_customer_states(spark, pairs, str(tmp_path / "states"), batches=3)
+    assert {r["customer_id"]: r["pairs"] for r in states.collect()} == {"c0": 4, "c1": 4, "c2": 4}
+    assert read.value == len(rows)
