@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 
+from deskpulse.operators.interactions import build_interactions
 from deskpulse.plans import conversation_queries as C
 from deskpulse.plans import rules_queries as Q
+from deskpulse.plans.common import Tables
+from deskpulse.sources.tables import MESSAGE_SCHEMA
 
 
 def _plan(df) -> str:
@@ -29,3 +32,16 @@ def test_session_windows_are_keyed_by_customer_and_bucket(spark, sf0001):
     assert row_windows
     # Row-level windows carry the time bucket; only the per-bucket summary is windowed by customer.
     assert sum("_bucket" in w for w in row_windows) >= 2
+
+
+def test_pairing_shuffles_the_log_once(spark, tmp_path):
+    # made-up messages
+    rows = [(i, i, "a", i % 2 == 0, None, f"late bus {i}", None, i - 1, None) for i in range(1, 9)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "support_messages.parquet"))
+    messages = Tables(spark, str(tmp_path)).messages
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(build_interactions(messages))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "ReusedExchange" in plan
