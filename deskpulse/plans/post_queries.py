@@ -89,7 +89,7 @@ def duplicate_post_bodies(spark: SparkSession, root: str) -> DataFrame:
 def tfidf_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Full-vocabulary TF-IDF of every cleaned customer message, long form."""
     cust = customer_messages(clean_messages(Tables(spark, root).messages))
-    weights, _ = feat.tfidf_long(cust, "tweet_id", "text")
+    weights, _ = feat.tfidf_long(cust, "tweet_id", "text", unique=True)
     return weights
 
 
@@ -114,7 +114,7 @@ def top_terms_per_issue(spark: SparkSession, root: str, k: int = 10) -> DataFram
     """The k terms with the largest summed TF-IDF weight per issue type."""
     t = Tables(spark, root)
     cust = customer_messages(clean_messages(t.messages))
-    weights, _ = feat.tfidf_long(cust, "tweet_id", "text")
+    weights, _ = feat.tfidf_long(cust, "tweet_id", "text", unique=True)
     issues = _tag_customers(t.messages, t.lexicon).select(
         "tweet_id", F.col("nature_of_support_request").alias("issue"))
     scores = weights.join(issues, "tweet_id").groupBy("issue", "term").agg(F.sum("weight").alias("score"))
