@@ -10,6 +10,7 @@ storage so that a stopped run resumes where it left off:
   are new customers x all replies so far plus old customers x new replies.
   A batch overwrites just its own day partitions and reads only earlier
   ones, so rerunning it changes nothing; ``_applied`` records the last day.
+  Stored rows are read to find those that the batch needs, and only these move.
 * :func:`upsert_customer_states` merges batches of tagged pairs into a
   per-customer table: counts add up and the latest pair wins by
   (seq_customer, seq_support).  Each batch writes a new version made from
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskpulse.operators.cleaning import MESSAGE_COLUMNS, customer_messages, first_deliveries
+from deskpulse.operators.cleaning import MESSAGE_COLUMNS, customer_messages, first_deliveries, stored_matches, support_messages
 from deskpulse.operators.interactions import INTERACTION_COLUMNS, build_interactions, pair_replies
 from deskpulse.operators.sentiment import tag_messages
 from deskpulse.session import shared_root
@@ -58,16 +59,19 @@ def apply_day(spark: SparkSession, messages: DataFrame, folder: str, day: str) -
                            & (F.col("arrived_at") < F.date_add(start, 1).cast("timestamp")))
     firsts = first_deliveries(batch).select(*SEEN_COLUMNS)
     seen = _earlier(spark, f"{folder}/seen", day)
+    rows = 0
     if seen is not None:
-        firsts = firsts.join(seen.select("tweet_id"), "tweet_id", "left_anti")
+        rows = batch.count()
+        firsts = firsts.join(stored_matches(seen.select("tweet_id"), "tweet_id", batch, "tweet_id", rows), "tweet_id", "left_anti")
     firsts.select(*SEEN_COLUMNS).write.mode("overwrite").parquet(f"{folder}/seen/day={day}")
     new = spark.read.parquet(f"{folder}/seen/day={day}").where(F.col("text").isNotNull())
     if seen is None:
-        pairs = pair_replies(new)
+        pairs = pair_replies(new, stored=True)
     else:
-        old = seen.where(F.col("text").isNotNull())
-        pairs = pair_replies(new.unionByName(old), customer_messages(new)).unionByName(
-            pair_replies(new, customer_messages(old)))
+        old, asked = seen.where(F.col("text").isNotNull()), customer_messages(new)
+        answers = stored_matches(support_messages(old), "in_response_to_tweet_id", asked, "tweet_id", rows)
+        answered = stored_matches(customer_messages(old), "tweet_id", support_messages(new), "in_response_to_tweet_id", rows)
+        pairs = pair_replies(new.unionByName(answers), asked, stored=True).unionByName(pair_replies(new, answered, stored=True))
     pairs.write.mode("overwrite").parquet(f"{folder}/interactions/day={day}")
     write_text(spark, f"{folder}/_applied", json.dumps({"last_day": day}))
 
