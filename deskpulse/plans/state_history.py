@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.timefmt import parse_created_at
-from deskpulse.operators.cleaning import clean_messages, customer_messages
+from deskpulse.operators.cleaning import clean_messages, customer_messages, stored_matches
 from deskpulse.operators.sentiment import tag_messages
 from deskpulse.sources.files import read_text, write_text
 
@@ -49,8 +49,8 @@ def state_periods(states: DataFrame) -> DataFrame:
 def apply_day(spark: SparkSession, folder: str, day: dt.date) -> None:
     """Write the histories, as of the end of ``day``, of customers with a message that arrived on it."""
     known = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{folder}/messages").filter(F.col("day") <= F.lit(day))
-    touched = known.filter(F.col("day") == F.lit(day)).select("author_id").distinct()
-    state_periods(known.join(touched, "author_id", "left_semi")).write.mode("overwrite").parquet(f"{folder}/periods/day={day}")
+    new = known.filter(F.col("day") == F.lit(day))
+    state_periods(stored_matches(known, "author_id", new.select("author_id").distinct(), "author_id", new.count())).write.mode("overwrite").parquet(f"{folder}/periods/day={day}")
 
 
 def stored_history(spark: SparkSession, folder: str) -> DataFrame:
