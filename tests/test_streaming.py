@@ -117,3 +117,18 @@ def test_many_small_files_share_a_batch(spark, tmp_path):
     sm.clean_to(sm.message_stream(spark, f"{tmp_path}/inbox"), f"{tmp_path}/cleaned", f"{tmp_path}/ck")
     assert spark.read.parquet(f"{tmp_path}/cleaned").count() == 8
     assert [n for n in list_names(spark, f"{tmp_path}/cleaned") if n.startswith("batch=")] == ["batch=0"]
+
+
+def test_a_join_keeps_its_state_in_few_stores(spark, tmp_path):
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    _deliver(spark, FIRST[1:3], str(tmp_path / "table"), "d1", 1_600_000_000)
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        sm.run_available(sm.pairs(sm.cleaned_stream(spark, str(tmp_path / "table"))).writeStream.format("parquet")
+                         .option("path", str(tmp_path / "pairs")), str(tmp_path / "ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    stores = [d for d, _, files in os.walk(tmp_path / "ck" / "state") if any(f.startswith("1.") for f in files)]
+    assert 0 < len(stores) <= 2 * spark.sparkContext.defaultParallelism
+    assert [(r["tweet_id_customer"], r["tweet_id_support"]) for r in spark.read.parquet(str(tmp_path / "pairs")).collect()] == [(7, 8)]
