@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pytest
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import functions as F
 
 from deskpulse.operators import models
@@ -134,3 +136,21 @@ def test_a_forest_gets_no_column_for_a_term_of_a_single_row(spark):
     assert model.stages[-2].numFeatures == 4
     unseen = spark.createDataFrame([(1, "refund code999"), (2, "great code3")], "id int, text string")
     assert {r["id"]: r["predicted"] for r in models.predict(model, unseen, ["id"]).collect()} == {1: "b", 2: "a"}
+
+
+def test_a_vocabulary_reaches_the_model_in_one_call(spark, monkeypatch):
+    def one_by_one(*_):
+        pytest.fail("a large vocabulary takes one call a term")
+
+    df = _corpus(spark)
+    monkeypatch.setattr(CountVectorizerModel, "_new_java_array", one_by_one)
+    classes = models.training_classes(df, "label")
+    model = models.fit_text_classifier(df, "id", "text", "label", models.random_forest(3, 4), classes)
+    (counts,) = [s for s in model.stages if isinstance(s, CountVectorizerModel)]
+    assert counts.vocabulary == sorted({w for words in WORDS.values() for w in words} | {"please", "help"})
+
+
+def test_a_large_training_table_is_dealt_out_evenly(spark):
+    df = spark.range(10)
+    assert models.spread(df, "id", 1_000).rdd.getNumPartitions() == 16
+    assert models.spread(df, "id", 150_000).rdd.getNumPartitions() % 12 == 0
