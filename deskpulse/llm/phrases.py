@@ -43,6 +43,7 @@ BITMAP = 1 << 26
 SHIFT = np.uint64(65 - BITMAP.bit_length())  # leaves a hash's place in the bitmap
 BLOCK_BYTES = 2 << 20
 HELD_HASHES = 4 << 20
+HELD_WINDOWS = 1 << 20
 
 
 @dataclass
@@ -135,25 +136,51 @@ def mark_frequent(texts: DataFrame, min_count: int, longest: int) -> np.ndarray:
 
 
 def _counted_windows(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
-    """Every different window of a block of texts with its number."""
+    """Every different window of a task's texts with its number; more than ``HELD_WINDOWS`` go out in parts."""
+    held, count = [], 0
+
+    def merged() -> pa.Table:
+        rows = pa.concat_tables(held)
+        _, place, group = np.unique(rows["window"].to_numpy(), return_index=True, return_inverse=True)
+        sums = np.zeros(len(place), np.int64)
+        np.add.at(sums, group, rows["n"].to_numpy())
+        return rows.take(pa.array(place)).drop_columns("n").append_column("n", pa.array(sums))
+
+    for block in _block_windows(batches, bitmap, longest):
+        held.append(pa.Table.from_batches([block]))
+        count += block.num_rows
+        if count > HELD_WINDOWS:
+            held = [merged()]
+            count = held[0].num_rows
+            if count > HELD_WINDOWS // 2:
+                yield from held[0].drop_columns("window").combine_chunks().to_batches()
+                held, count = [], 0
+    if held:
+        yield from merged().drop_columns("window").combine_chunks().to_batches()
+
+
+def _block_windows(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
+    """Every different window of a block of texts with its hash and number."""
+    numbers: dict[str, int] = {}  # of the languages so far
     for batch in batches:
         for words in _words(batch):
             count, levels = len(words.hashes), words.frequent(bitmap, longest)
             frequent = levels[0]
             padded = np.append(words.hashes, np.zeros(longest, np.uint64))
             langs = batch["lang"].take(pa.array(words.texts)).dictionary_encode()
-            size, open_, window = frequent.astype(np.int64), frequent, langs.indices.to_numpy().astype(np.uint64)
-            window = tx.mix(window + np.uint64(1)) ^ np.where(frequent, words.hashes, np.uint64(0))
+            number = np.array([numbers.setdefault(x, len(numbers) + 1) for x in langs.dictionary.to_pylist()], np.uint64)
+            size, open_ = frequent.astype(np.int64), frequent
+            window = tx.mix(number[langs.indices.to_numpy()]) ^ np.where(frequent, words.hashes, np.uint64(0))
             for k in range(1, longest):
                 open_ = open_ & np.append(levels[k], np.zeros(count - len(levels[k]), bool))
                 size += open_
                 window = tx.mix(window) + np.where(open_, padded[k:k + count], np.uint64(0))
-            _, place, counts = np.unique(window, return_index=True, return_counts=True)
+            window, place, counts = np.unique(window, return_index=True, return_counts=True)
             strings = words.strings()
             columns = [strings.take(pa.array(np.where(size[place] > k, place + k, 0), mask=size[place] <= k)).fill_null("")
                        for k in range(longest)]
-            yield pa.record_batch([batch["lang"].take(pa.array(words.texts[place])), *columns, pa.array(counts)],
-                                  ["lang", *(f"w{k}" for k in range(longest)), "n"])
+            yield pa.record_batch([batch["lang"].take(pa.array(words.texts[place])), *columns, pa.array(window), pa.array(counts)],
+                                  ["lang", *(f"w{k}" for k in range(longest)), "window", "n"])
 
 
 def count_phrases(texts: DataFrame, min_count: int, longest: int) -> DataFrame:

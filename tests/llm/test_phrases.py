@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from deskpulse.llm import phrases
 from deskpulse.llm.phrases import mine_phrases
 
 A_TO_Z = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -50,3 +53,16 @@ def test_phrases_equal_plain_counts(spark):
 @pytest.mark.parametrize("rows", [[], [("en", None)], [("en", "one two three")]])
 def test_nothing_frequent(spark, rows):
     assert mine_phrases(spark.createDataFrame(rows, "lang string, text string")).count() == 0
+
+
+@pytest.mark.parametrize("held", [1 << 20, 4])
+def test_windows_are_counted_over_the_blocks_of_a_task(monkeypatch, held):
+    monkeypatch.setattr(phrases, "HELD_WINDOWS", held)
+    every = np.full(phrases.BITMAP // 64, ~np.uint64(0))
+    batches = [pa.record_batch([["en", "de"][::step], ["a b c", "a b c"][::step]], ["lang", "text"]) for step in (1, -1) * 10]
+    rows = [r for b in phrases._counted_windows(iter(batches), every, 2) for r in b.to_pylist()]
+    total = Counter()
+    for r in rows:
+        total[r["lang"], r["w0"], r["w1"]] += r["n"]
+    assert total == {(lang, *w): 20 for lang in ("de", "en") for w in (("a", "b"), ("b", "c"), ("c", ""))}
+    assert len(rows) == 6 or held == 4
